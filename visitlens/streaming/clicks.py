@@ -94,21 +94,22 @@ def start_store_upsert(messages: DataFrame, opening: DataFrame, store: ParquetKe
 def _timed(messages: DataFrame) -> DataFrame:
     """Accepted events with an event time, behind a 10-minute event-time watermark.
 
-    The watermark is taken before rejects are filtered, so every message
-    with an event time moves the event-time clock.
+    Only accepted messages move the event-time clock, so a malformed
+    message with a wild event time cannot close windows early.
     """
-    d = _decoded(messages).withColumn("event_ts", F.timestamp_millis("event_time"))
-    return d.withWatermark("event_ts", WATERMARK).where(F.col("reason").isNull() & F.col("event_ts").isNotNull())
+    d = fc.accepted(_decoded(messages)).where(F.col("event_time").isNotNull())
+    return d.withColumn("event_ts", F.timestamp_millis("event_time")).withWatermark("event_ts", WATERMARK)
 
 
 def start_clicks_per_minute(messages: DataFrame, sink: str, checkpoint: str,
-                            trigger: str = LIVE) -> StreamingQuery:
+                            trigger: str = LIVE, conf: dict[str, str] | None = None) -> StreamingQuery:
     """Append messages and clicks per one-minute event-time window once it closes."""
     agg = (_timed(messages).groupBy(F.window("event_ts", "1 minute"))
            .agg(F.count(F.lit(1)).alias("messages"), F.sum("click_count").alias("clicks")))
     out = agg.select(F.col("window.start").alias("window_start"), "messages",
                      F.col("clicks").cast("bigint").alias("clicks"))
-    return start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, trigger)
+    return start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint,
+                 trigger, conf)
 
 
 def clicks_per_minute_result(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
@@ -128,14 +129,15 @@ SESSION_GAP = "300001 milliseconds"
 
 
 def start_click_sessions(messages: DataFrame, sink: str, checkpoint: str,
-                         trigger: str = LIVE) -> StreamingQuery:
+                         trigger: str = LIVE, conf: dict[str, str] | None = None) -> StreamingQuery:
     """Append per-uid click sessions (five-minute inactivity gap) once closed."""
     agg = (_timed(messages).groupBy("uid", F.session_window("event_ts", SESSION_GAP))
            .agg(F.count(F.lit(1)).alias("messages"), F.sum("click_count").alias("clicks")))
     out = agg.select("uid", F.col("session_window.start").alias("session_start"),
                      F.col("session_window.end").alias("session_end"), "messages",
                      F.col("clicks").cast("bigint").alias("clicks"))
-    return start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, trigger)
+    return start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint,
+                 trigger, conf)
 
 
 def click_sessions_result(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
@@ -153,22 +155,35 @@ def click_sessions_result(spark: SparkSession, sink: str, checkpoint: str) -> Da
 
 
 def start_hourly_users_approx(messages: DataFrame, sink: str, checkpoint: str,
-                              trigger: str = LIVE) -> StreamingQuery:
+                              trigger: str = LIVE, conf: dict[str, str] | None = None) -> StreamingQuery:
     """Append an HLL distinct-user estimate per event-time hour once the hour closes.
 
-    State per hour is one HLL sketch (2^14 registers, about 0.8% relative
-    error), whatever the number of users.
+    A window aggregate only drops a late event when its whole window has
+    closed, which for hour windows would keep events an hour late. So
+    events first pass a deduplication on (uid, event time) under the
+    watermark, which drops each late event on its own event time, and the
+    hourly sketch aggregates what passes. State per hour is one HLL sketch
+    (2^14 registers, about 0.8% relative error) whatever the user count;
+    the deduplication state holds only the last 10 minutes of events.
     """
-    agg = _timed(messages).groupBy(F.window("event_ts", "1 hour")).agg(F.hll_sketch_agg("uid", 14).alias("sk"))
+    timely = _timed(messages).dropDuplicates(["uid", "event_ts"])
+    agg = timely.groupBy(F.window("event_ts", "1 hour")).agg(F.hll_sketch_agg("uid", 14).alias("sk"))
     out = agg.select(F.col("window.start").alias("hour_start"),
                      F.hll_sketch_estimate("sk").cast("double").alias("users_estimate"))
-    return start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, trigger)
+    return start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint,
+                 trigger, conf)
 
 
 def hourly_users_result(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
-    """Closed hours from the sink plus hours still open, estimated from their state sketches."""
+    """Closed hours from the sink plus hours still open, estimated from their state sketches.
+
+    The hourly aggregate is the query's stateful operator other than the
+    deduplication.
+    """
     closed = spark.read.schema("hour_start timestamp, users_estimate double").parquet(sink)
-    st = open_state(spark, checkpoint)
+    ops = spark.read.format("state-metadata").load(checkpoint).collect()
+    agg_op = [r["operatorId"] for r in ops if "Dedup" not in r["operatorName"]][0]
+    st = spark.read.format("statestore").option("operatorId", agg_op).load(checkpoint)
     open_rows = st.select(F.col("key.window.start").alias("hour_start"),
                           F.hll_sketch_estimate(F.col("value.buf")).cast("double").alias("users_estimate"))
     return closed.unionByName(open_rows)
