@@ -15,6 +15,7 @@ from visitlens.functions import clicks as fc
 from visitlens.operators import clicks as oc
 from visitlens.session import run_folder
 from visitlens.sources.tables import read_table, write_table
+from visitlens.sources.topics import write_message_files
 
 
 # Reference SQL building block (DuckDB over a view named click_messages):
@@ -272,6 +273,29 @@ def uid_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("norm", "uid", "messages"))
 
 
+PUBLISH_CLICKS_SQL = """
+SELECT uid, epoch_us(event_time) // 1000 AS event_time, os_type, click_count FROM t_click
+"""
+
+# Message layout as published: what a consumer decodes.
+PUBLISHED_SCHEMA = "uid string, event_time bigint, os_type string, click_count bigint"
+
+
+def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish warehouse click rows as keyless JSON messages, read them back and decode.
+
+    Each row becomes ``{"uid", "event_time" (epoch ms), "os_type",
+    "click_count"}`` with NULL fields left out; the messages go to a
+    message folder standing in for the topic (``write_messages`` sends the
+    same column to Kafka), and the returned rows are the decoded messages.
+    """
+    rows = read_table(spark, data_dir, "t_click").select(
+        "uid", fc.epoch_millis(F.col("event_time")).alias("event_time"), "os_type", "click_count")
+    published = write_message_files(fc.encode_clicks(rows), run_folder(spark, "publish_clicks"))
+    decoded = published.select(F.from_json("value", PUBLISHED_SCHEMA).alias("m"))
+    return decoded.select("m.uid", "m.event_time", "m.os_type", "m.click_count")
+
+
 def click_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each user's accepted clicks in the hour after the message history ends.
 
