@@ -17,54 +17,68 @@ from visitlens.session import shared_root
 
 
 def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if round_no % every == 0:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return _checkpoint(df)
+    return df
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder, computing it once (from cache)."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
-             tol: float = 5e-6, max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 1e-5, max_rounds: int = 400, rounds_per_check: int = 8) -> DataFrame:
     """Stationary PageRank of ``edges(src, dst)`` (distinct, no self-loops).
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u) + dangling/N),
-    where ``dangling`` is the rank held by ids without out-links. Rounds
-    stop when no rank moves by more than ``tol`` of its value, which puts
-    every rank within about 6 * tol relative of the fixed point.
+    where ``dangling`` is the rank held by ids without out-links. With the
+    teleport and the dangling rank both spread evenly, the ranks are the
+    normalised solution of x = (1-d)/N + d * M x, where M only follows
+    out-links; iterating that needs no per-round total, so several rounds
+    run as one job and the driver sees one number per check. Iteration
+    stops when no value moves by more than ``tol`` of itself in the last
+    round, which keeps every rank within about 6 * tol relative of the
+    fixed point.
     """
     shared_root(spark)
-    ids = nodes(edges)
+    ids = nodes(edges).repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
     n = ids.count()
     if n == 0:
+        ids.unpersist()
         return spark.createDataFrame([], "id string, rank double")
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = (edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w"))
+    weighted = (edges.join(outdeg, "src").select("src", "dst", (damping / F.col("outdeg")).alias("w"))
                 .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    ranks = (ids.join(outdeg.select(F.col("src").alias("id"), "outdeg"), "id", "left")
-             .select("id", F.lit(1.0 / n).alias("rank"), F.col("outdeg").isNull().alias("dangling")))
-    ranks = ranks.repartition("id").checkpoint(eager=True)
-    dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        spread = damping * dangling / n
-        new = ranks.join(contrib, "id", "left").select(
-            "id", "dangling",
-            (F.lit(base + spread) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"))
-        new = _cut(new, round_no, checkpoint_every)
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling")).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        ranks = new.select("id", "rank", "dangling")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tol:
+
+    def step(x: DataFrame) -> DataFrame:
+        contrib = (weighted.join(x.select(F.col("id").alias("src"), "x"), "src")
+                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("w")).alias("c")))
+        return ids.join(contrib, "id", "left").select("id", (F.lit(base) + F.coalesce("c", F.lit(0.0))).alias("x"))
+
+    x = _checkpoint(ids.select("id", F.lit(1.0 / n).alias("x")))
+    rounds = 0
+    while rounds < max_rounds:
+        prev = None
+        for k in range(rounds_per_check):
+            x = step(x)
+            if k == rounds_per_check - 2:
+                prev = x = x.persist(StorageLevel.MEMORY_AND_DISK)
+        rounds += rounds_per_check
+        x = _checkpoint(x)
+        delta = (x.join(prev.withColumnRenamed("x", "p"), "id")
+                 .agg(F.max(F.abs(F.col("x") - F.col("p")) / F.col("x"))).first()[0])
+        prev.unpersist()
+        if delta is None or delta < tol:
             break
+    total = x.agg(F.sum("x")).first()[0]
     weighted.unpersist()
-    return ranks.select("id", F.col("rank").cast("double").alias("rank"))
+    return x.select("id", (F.col("x") / F.lit(total)).cast("double").alias("rank"))
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 5,
@@ -79,7 +93,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every
     links = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
     labels = nodes(edges).select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
-    labels = labels.repartition("id").checkpoint(eager=True)
+    labels = _checkpoint(labels.repartition("id"))
     previous = None
     for round_no in range(1, max_rounds + 1):
         active = labels.where("changed").select(F.col("id").alias("src"), "label")

@@ -382,3 +382,32 @@ def approx_lines_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return per_user.agg(p.alias("p")).select(
         F.col("p")[0].cast("double").alias("p50"), F.col("p")[1].cast("double").alias("p90"),
         F.col("p")[2].cast("double").alias("p99"))
+
+
+def user_activity_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """Group visitors into behaviour clusters by their hour-of-day activity profile.
+
+    Each visitor (non-empty uid on a line with a valid ``HH:`` hour) gets a
+    24-value profile: the share of its lines in each hour of the day. Spark
+    ML k-means (k-means|| initialisation, distributed Lloyd rounds) groups
+    the profiles. Returns uid, cluster, lines and the visitor's peak hour;
+    visitors with identical profiles always share a cluster.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    s = _split(spark, data_dir).where((F.size("f") >= 2) & (F.length(F.get("f", 1)) > 0)
+                                      & F.get("f", 0).rlike("^([01][0-9]|2[0-3]):"))
+    hours = [f"{h:02d}" for h in range(24)]
+    counts = (s.select(F.get("f", 1).alias("uid"), F.substring(F.get("f", 0), 1, 2).alias("hour"))
+              .groupBy("uid").pivot("hour", hours).count().na.fill(0))
+    total = sum(F.col(h) for h in hours)
+    profile = counts.select("uid", total.alias("lines"),
+                            F.array(*[(F.col(h) / total).cast("double") for h in hours]).alias("shares"))
+    peak = F.array_position("shares", F.array_max("shares")) - 1
+    profile = profile.withColumn("features", array_to_vector("shares")).persist()
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profile)
+    out = model.transform(profile).select(
+        "uid", F.col("cluster").cast("int"), F.col("lines").cast("bigint"),
+        F.lpad(peak.cast("string"), 2, "0").alias("peak_hour"))
+    return out
