@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 TAB = "\t"
 
+# Functions here run inside Python workers; ship them with the task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fields(col: Column | str, sep: str = TAB) -> Column:
     """Split on a one-character separator, dropping trailing empty fields.
