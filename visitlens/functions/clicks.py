@@ -25,14 +25,8 @@ def _whole(dec: Column) -> Column:
     return dec.try_cast("bigint")
 
 
-def decoded_columns(value: Column) -> dict[str, Column]:
-    """Column expressions for the decoded fields and the reject reason of ``value``.
-
-    Returns ``uid, click_count, event_time, os_type, reason``; ``reason`` is
-    NULL for an accepted message and otherwise the first failing check:
-    null_value, bad_json, no_uid, no_count, bad_count.
-    """
-    v = F.try_parse_json(value)
+def _fields_of(v: Column, value: Column) -> Column:
+    """Decoded fields and reject reason of one parsed message ``v`` (raw text ``value``)."""
     kind = F.schema_of_variant(v)
     uid_t = _type_of(v, "$.uid")
     cnt_t = _type_of(v, "$.click_count")
@@ -51,18 +45,37 @@ def decoded_columns(value: Column) -> dict[str, Column]:
     event_time = F.when(et_t.rlike(_NUMERIC_TYPE),
                         _whole(F.try_variant_get(v, "$.event_time", "decimal(38,10)")))
     os_type = F.when(os_t == "STRING", F.try_variant_get(v, "$.os_type", "string"))
-    return {"uid": F.try_variant_get(v, "$.uid", "string"), "click_count": count,
-            "event_time": event_time, "os_type": os_type, "reason": reason}
+    return F.struct(F.try_variant_get(v, "$.uid", "string").alias("uid"), count.alias("click_count"),
+                    event_time.alias("event_time"), os_type.alias("os_type"), reason.alias("reason"))
+
+
+def _decoded_array(value: Column) -> Column:
+    """A one-element array holding the decoded struct of ``value``.
+
+    The JSON is parsed once and bound to a lambda variable, so each field
+    check reads the parsed value instead of parsing again.
+    """
+    return F.transform(F.array(F.try_parse_json(value)), lambda v: _fields_of(v, value))
+
+
+def decoded_columns(value: Column) -> dict[str, Column]:
+    """Column expressions for ``uid, click_count, event_time, os_type, reason`` of ``value``.
+
+    ``reason`` is NULL for an accepted message and otherwise the first
+    failing check: null_value, bad_json, no_uid, no_count, bad_count.
+    """
+    d = _decoded_array(value)[0]
+    return {name: d[name] for name in ("uid", "click_count", "event_time", "os_type", "reason")}
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset", "topic", "timestamp")) -> DataFrame:
     """Add decoded click fields and ``reason`` to raw messages (``value`` string).
 
-    The JSON is parsed once per row; downstream filters on ``reason``
-    split accepted messages from rejects.
+    The decoded fields come out of a generator, which filters on them
+    cannot be pushed below, so each message is parsed exactly once however
+    the result is filtered downstream.
     """
-    cols = decoded_columns(F.col("value"))
-    return messages.select(*keep, "value", *[c.alias(n) for n, c in cols.items()])
+    return messages.select(*keep, "value", F.inline(_decoded_array(F.col("value"))))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
