@@ -70,23 +70,26 @@ def strip_brackets(text: Column) -> Column:
 def _normalize_one(text):
     if text is None:
         return None
-    return unicodedata.normalize("NFKC", text).strip().lower()
+    q = unicodedata.normalize("NFKC", text).strip().lower()
+    return q or None
 
 
-@F.pandas_udf(StringType())
 def _nfkc_trim_lower(texts: pd.Series) -> pd.Series:
     return texts.map(_normalize_one)
 
 
+# Marked non-deterministic only so that filters on its result are not
+# pushed below it, which would run the UDF a second time for each row.
+_normalize_udf = F.pandas_udf(_nfkc_trim_lower, StringType()).asNondeterministic()
+
+
 def normalized_query(third_field: Column) -> Column:
-    """Canonical search query: brackets removed, NFKC, trimmed, lower-cased.
+    """Canonical search query: brackets removed, NFKC, trimmed, lower-cased; NULL when empty.
 
     Spark has no Unicode normalisation function, so NFKC runs in an
-    Arrow-batched pandas UDF; everything around it stays JVM-side. Empty
-    results become NULL so callers can skip them with one null check.
+    Arrow-batched pandas UDF; everything around it stays JVM-side.
     """
-    q = _nfkc_trim_lower(strip_brackets(third_field))
-    return F.when(F.length(q) > 0, q)
+    return _normalize_udf(strip_brackets(third_field))
 
 
 def terms(query: Column) -> Column:

@@ -112,9 +112,16 @@ def id_edges(paths: DataFrame) -> DataFrame:
 
 
 def adjacency(edges: DataFrame, sep: str) -> DataFrame:
-    """Per key, all targets sorted by code point, duplicates kept, joined with ``sep``."""
-    return edges.groupBy("id").agg(
-        F.array_join(F.array_sort(F.collect_list("dst")), sep).alias("followees"))
+    """Per key, all targets sorted by code point, duplicates kept, joined with ``sep``.
+
+    Repeated (key, target) edges are counted map-side first, so the
+    per-key step gathers each distinct target once with its count and
+    only the final string holds the repeats.
+    """
+    counted = edges.groupBy("id", "dst").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    lists = counted.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("dst", "n"))).alias("l"))
+    expanded = F.flatten(F.transform("l", lambda p: F.array_repeat(p["dst"], p["n"])))
+    return lists.select("id", F.array_join(expanded, sep).alias("followees"))
 
 
 # ------------------------------------------------------------ the graph G

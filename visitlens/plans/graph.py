@@ -26,8 +26,17 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.positional_users(read_table(spark, data_dir, "user_lines"))
 
 
-def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.follow_graph(read_table(spark, data_dir, "follow_lines"))
+def _graph(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """The distinct, loop-free follow graph G.
+
+    Jobs that read G more than once set ``reused``: G is then written once
+    to the shared folder and read back, so the export is parsed and
+    deduplicated once and later stages survive executor loss.
+    """
+    edges = g.follow_graph(read_table(spark, data_dir, "follow_lines"))
+    if reused:
+        return write_table(edges, run_folder(spark, "follow_graph"))
+    return edges
 
 
 # Reference SQL building blocks (DuckDB): positional paths and users, and G.
@@ -242,7 +251,7 @@ SELECT a.src AS a, a.dst AS b FROM g a JOIN g b ON a.src = b.dst AND a.dst = b.s
 
 def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered pairs of accounts that follow each other, written ``a < b``."""
-    return g.mutual_pairs(_graph(spark, data_dir))
+    return g.mutual_pairs(_graph(spark, data_dir, reused=True))
 
 
 # Reference SQL: ids on paths that the user list does not know.
@@ -330,7 +339,7 @@ FROM r WHERE u <> v GROUP BY u
 
 def two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct direct targets and ids reachable in one or two hops, per id with out-links."""
-    return g.reach_within_two(_graph(spark, data_dir))
+    return g.reach_within_two(_graph(spark, data_dir, reused=True))
 
 
 # Reference SQL: friend-of-friend recommendations.
@@ -346,7 +355,7 @@ SELECT u AS id, CAST(rank AS INTEGER) AS rank, v AS candidate, score FROM r WHER
 
 def follow_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five friend-of-friend candidates per id, by shared middle accounts."""
-    return g.friend_of_friend(_graph(spark, data_dir), top=5)
+    return g.friend_of_friend(_graph(spark, data_dir, reused=True), top=5)
 
 
 # Reference SQL: triangles per id, direction ignored.
@@ -363,17 +372,17 @@ SELECT n.id, count(c.id) AS triangles FROM n LEFT JOIN c USING (id) GROUP BY n.i
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed undirected triangles through every id of the graph."""
-    return g.triangles(_graph(spark, data_dir))
+    return g.triangles(_graph(spark, data_dir, reused=True))
 
 
 def follow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85, dangling rank spread evenly) of every id in the graph."""
-    return iterative.pagerank(spark, _graph(spark, data_dir))
+    return iterative.pagerank(spark, _graph(spark, data_dir, reused=True))
 
 
 def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected components, labelled by the smallest id, with their sizes."""
-    return iterative.connected_components(spark, _graph(spark, data_dir))
+    return iterative.connected_components(spark, _graph(spark, data_dir, reused=True))
 
 
 def follow_link_prediction(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -386,7 +395,7 @@ def follow_link_prediction(spark: SparkSession, data_dir: str, top: int = 10) ->
     through celebrities count for little. ``common`` is the number of
     middle accounts. Keeps the ``top`` best candidates per id.
     """
-    edges = _graph(spark, data_dir)
+    edges = _graph(spark, data_dir, reused=True)
     links = g.undirected(edges)
     deg = (links.select(F.col("a").alias("w")).union(links.select(F.col("b").alias("w")))
            .groupBy("w").agg(F.count(F.lit(1)).alias("dw")))
