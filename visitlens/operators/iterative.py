@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators.graph import nodes
-from visitlens.session import shared_root
+from visitlens.session import session_conf, shared_root
 
 
 def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
@@ -32,7 +32,17 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-5, max_rounds: int = 400, rounds_per_check: int = 8) -> DataFrame:
+             tol: float = 1e-5, max_rounds: int = 400, rounds_per_check: int = 8,
+             partitions: int | None = None) -> DataFrame:
+    """Stationary PageRank; see :func:`_pagerank`. Rounds shuffle into ``partitions`` partitions."""
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(parts)}):
+        ranks = _pagerank(spark, edges, damping, tol, max_rounds, rounds_per_check, parts)
+        return _checkpoint(ranks)
+
+
+def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, tol: float, max_rounds: int,
+              rounds_per_check: int, parts: int) -> DataFrame:
     """Stationary PageRank of ``edges(src, dst)`` (distinct, no self-loops).
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u) + dangling/N),
@@ -46,14 +56,14 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
     fixed point.
     """
     shared_root(spark)
-    ids = nodes(edges).repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+    ids = nodes(edges).repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
     n = ids.count()
     if n == 0:
         ids.unpersist()
         return spark.createDataFrame([], "id string, rank double")
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = (edges.join(outdeg, "src").select("src", "dst", (damping / F.col("outdeg")).alias("w"))
-                .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+                .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
     base = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
@@ -78,11 +88,20 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
             break
     total = x.agg(F.sum("x")).first()[0]
     weighted.unpersist()
+    ids.unpersist()
     return x.select("id", (F.col("x") / F.lit(total)).cast("double").alias("rank"))
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 5,
-                         max_rounds: int = 10_000) -> DataFrame:
+                         max_rounds: int = 10_000, partitions: int | None = None) -> DataFrame:
+    """Weakly connected components; see :func:`_components`. Rounds use ``partitions`` partitions."""
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(parts)}):
+        return _checkpoint(_components(spark, edges, checkpoint_every, max_rounds, parts))
+
+
+def _components(spark: SparkSession, edges: DataFrame, checkpoint_every: int, max_rounds: int,
+                parts: int) -> DataFrame:
     """Weakly connected components labelled by their smallest id (by code point).
 
     Min-label propagation that only sends messages from ids whose label
@@ -91,9 +110,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every
     """
     shared_root(spark)
     links = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+             .distinct().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
     labels = nodes(edges).select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
-    labels = _checkpoint(labels.repartition("id"))
+    labels = _checkpoint(labels.repartition(parts, "id"))
     previous = None
     for round_no in range(1, max_rounds + 1):
         active = labels.where("changed").select(F.col("id").alias("src"), "label")

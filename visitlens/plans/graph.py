@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators import graph as g
 from visitlens.operators import iterative
-from visitlens.session import run_folder
+from visitlens.session import partitions_for, run_folder
 from visitlens.sources.tables import read_table, write_table, write_text_lines
 
 
@@ -377,12 +377,14 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85, dangling rank spread evenly) of every id in the graph."""
-    return iterative.pagerank(spark, _graph(spark, data_dir, reused=True))
+    edges = _graph(spark, data_dir, reused=True)
+    return iterative.pagerank(spark, edges, partitions=partitions_for(edges))
 
 
 def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected components, labelled by the smallest id, with their sizes."""
-    return iterative.connected_components(spark, _graph(spark, data_dir, reused=True))
+    edges = _graph(spark, data_dir, reused=True)
+    return iterative.connected_components(spark, edges, partitions=partitions_for(edges))
 
 
 def follow_link_prediction(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

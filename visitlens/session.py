@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,41 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/visitlens/{job}/{uuid.uuid4().hex}"
+
+
+def input_bytes(df) -> int:
+    """Bytes of the files a file-based DataFrame reads (0 when it reads none)."""
+    spark = df.sparkSession
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getContentSummary(path)
+        total += status.getLength()
+    return total
+
+
+def partitions_for(df, bytes_per_partition: int = 64 << 20) -> int:
+    """Partitions for state or cached data derived from ``df``: one per 64 MiB of input.
+
+    Used where a partition count is fixed for many rounds or for a
+    stream's lifetime, so that small inputs do not carry hundreds of empty
+    partitions and large ones are split finely.
+    """
+    return max(1, -(-input_bytes(df) // bytes_per_partition))
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the jobs run inside the block, then restore them."""
+    saved = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -23,7 +23,7 @@ def _decoded(messages: DataFrame) -> DataFrame:
 
 
 def start_click_totals(messages: DataFrame, store, checkpoint: str, rejects_path: str,
-                       trigger: str = LIVE) -> list[StreamingQuery]:
+                       trigger: str = LIVE, conf: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Keep each uid's running click total in ``store``; quarantine rejects.
 
     The running sums are Spark state in the checkpoint (update mode). Each
@@ -34,7 +34,7 @@ def start_click_totals(messages: DataFrame, store, checkpoint: str, rejects_path
     decoded = _decoded(messages)
     totals = oc.click_totals(fc.accepted(decoded))
     q_totals = start(totals.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: store.put(batch, batch_id)), checkpoint + "/totals", trigger)
+        lambda batch, batch_id: store.put(batch, batch_id)), checkpoint + "/totals", trigger, conf)
     rejects = fc.rejected(decoded).select("offset", "topic", "timestamp", "value", "reason")
     q_rejects = start(rejects.writeStream.outputMode("append").format("parquet").option("path", rejects_path),
                       checkpoint + "/rejects", trigger)
@@ -72,7 +72,8 @@ def totals_from_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def start_store_upsert(messages: DataFrame, opening: DataFrame, store: ParquetKeyedStore,
-                       checkpoint: str, trigger: str = LIVE) -> StreamingQuery:
+                       checkpoint: str, trigger: str = LIVE,
+                       conf: dict[str, str] | None = None) -> StreamingQuery:
     """Merge the stream's running sums into a totals store that has opening balances.
 
     The opening balances go into the store once, as batch -1. Each
@@ -88,7 +89,7 @@ def start_store_upsert(messages: DataFrame, opening: DataFrame, store: ParquetKe
             "uid", (F.coalesce("opening", F.lit(0)) + F.col("clicks")).cast("bigint").alias("clicks"))
         store.put(merged, batch_id)
 
-    return start(sums.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return start(sums.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, conf)
 
 
 def _timed(messages: DataFrame) -> DataFrame:
