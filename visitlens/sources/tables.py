@@ -25,6 +25,21 @@ def read_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     return spark.read.option("header", header).option("inferSchema", False).csv(path)
 
 
+def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
+    """Read text lines as positional fields: no quoting, no trimming, extra fields ignored.
+
+    Missing trailing fields are NULL; an empty field stays the empty string.
+    """
+    f = F.split(F.col("value"), sep, -1)
+    return spark.read.text(path).select(*[F.get(f, i).alias(c) for i, c in enumerate(columns)])
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a single text file (a header check); None when empty."""
+    row = spark.read.text(path).first()
+    return row["value"] if row is not None else None
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog (Hive metastore or views)."""
     return spark.table(name)
