@@ -137,3 +137,15 @@ def test_link_prediction_excludes_followed(spark, small_dir):
     assert rows
     for r in rows:
         assert (r.id, r.candidate) not in edges and r.id != r.candidate and 1 <= r.rank <= 10
+
+
+def test_hub_aware_reach_matches_reference(spark, data_root):
+    from oracle import assert_same
+    from visitlens.operators import graph as ops
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        if not os.path.isdir(d):
+            continue
+        edges = ops.follow_graph(read_table(spark, d, "follow_lines"))
+        for threshold in (1, 3, 20, 10**9):
+            assert_same(ops.reach_within_two(edges, hub_out_degree=threshold), d, graph.TWO_HOP_REACH_SQL)

@@ -165,14 +165,44 @@ def two_hop(edges: DataFrame) -> DataFrame:
     return a.join(b, "w", "inner")
 
 
-def reach_within_two(edges: DataFrame) -> DataFrame:
-    """``id, direct, reach``: distinct out-neighbours and ids reachable in one or two hops."""
-    direct = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("direct"))
-    hop2 = two_hop(edges).select("u", "v")
-    hop1 = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    reach = (hop1.union(hop2).where(F.col("u") != F.col("v")).distinct()
-             .groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("reach")))
-    return direct.join(reach, "id", "inner")
+def reach_within_two(edges: DataFrame, hub_out_degree: int = 1000) -> DataFrame:
+    """``id, direct, reach``: distinct out-neighbours and ids reachable in one or two hops.
+
+    Paths through an ordinary middle account are enumerated. Accounts with
+    at least ``hub_out_degree`` out-links (hubs) are not expanded per
+    follower: the ids reached through hubs depend only on which hubs a user
+    follows (its signature), so the size of that union is computed once
+    per distinct signature. Per user, reach = |hub union| - [user in it]
+    + |other reached ids not in the hub union|, the last term found by
+    semi-joins against the user's own hubs, never by listing all
+    follower x followee pairs of a hub.
+    """
+    out_deg = edges.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("dout"))
+    hubs = out_deg.where(F.col("dout") >= hub_out_degree).select("w", F.lit(True).alias("hub"))
+    uw = edges.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(hubs, "w", "left")
+    hub_uw = uw.where(F.col("hub").isNotNull()).select("u", "w")
+    plain_uw = uw.where(F.col("hub").isNull()).select("u", "w")
+    out_edges = edges.select(F.col("src").alias("w"), F.col("dst").alias("v"))
+    hub_edges = out_edges.join(hubs.select("w"), "w", "left_semi")
+    # Ids reached directly or through ordinary accounts (never the user itself).
+    other = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+             .union(plain_uw.join(out_edges, "w").select("u", "v"))
+             .where(F.col("u") != F.col("v")).distinct())
+    # The hub union per distinct signature.
+    sig = hub_uw.groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("sig"))
+    sig_sizes = (sig.select("sig").distinct().select("sig", F.explode("sig").alias("w"))
+                 .join(hub_edges, "w").select("sig", "v").distinct()
+                 .groupBy("sig").agg(F.count(F.lit(1)).alias("a")))
+    # Users that one of their hubs follows back sit in their own hub union.
+    in_own = (hub_uw.join(out_edges.select("w", F.col("v").alias("u")), ["w", "u"], "left_semi")
+              .select("u").distinct().select("u", F.lit(1).alias("own")))
+    covered = (other.join(hub_uw, "u").join(hub_edges, ["w", "v"], "left_semi").select("u", "v").distinct())
+    rest = other.join(covered, ["u", "v"], "left_anti").groupBy("u").agg(F.count(F.lit(1)).alias("b"))
+    direct = edges.groupBy(F.col("src").alias("u")).agg(F.count(F.lit(1)).alias("direct"))
+    per_user = (direct.join(sig, "u", "left").join(sig_sizes, "sig", "left").join(in_own, "u", "left")
+                .join(rest, "u", "left"))
+    reach = (F.coalesce("a", F.lit(0)) - F.coalesce("own", F.lit(0)) + F.coalesce("b", F.lit(0))).cast("bigint")
+    return per_user.select(F.col("u").alias("id"), "direct", reach.alias("reach"))
 
 
 def friend_of_friend(edges: DataFrame, top: int) -> DataFrame:
