@@ -149,3 +149,67 @@ def test_hub_aware_reach_matches_reference(spark, data_root):
         edges = ops.follow_graph(read_table(spark, d, "follow_lines"))
         for threshold in (1, 3, 20, 10**9):
             assert_same(ops.reach_within_two(edges, hub_out_degree=threshold), d, graph.TWO_HOP_REACH_SQL)
+
+
+def test_hub_aware_recommendations_match_reference(spark, data_root):
+    from oracle import assert_same
+    from visitlens.operators import graph as ops
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        if not os.path.isdir(d):
+            continue
+        edges = ops.follow_graph(read_table(spark, d, "follow_lines"))
+        for threshold in (1, 3, 20, 10**9):
+            assert_same(ops.friend_of_friend(edges, top=5, hub_out_degree=threshold), d,
+                        graph.FOLLOW_RECOMMENDATIONS_SQL)
+
+
+def test_link_prediction_matches_brute_force(spark, small_dir):
+    import math
+    edges = _edges(spark, small_dir)
+    users = {r.value.split(",")[0] for r in read_table(spark, small_dir, "user_lines").collect()
+             if r.value.split(",")[0] != "id"}
+    nbrs = defaultdict(set)
+    out = defaultdict(set)
+    for s_, t in edges:
+        nbrs[s_].add(t)
+        nbrs[t].add(s_)
+        out[s_].add(t)
+    scores = defaultdict(lambda: [0, 0.0])
+    for u, ws in out.items():
+        for w in ws:
+            for v in out.get(w, ()):
+                if v != u and v not in out[u] and v in users:
+                    sc = scores[(u, v)]
+                    sc[0] += 1
+                    sc[1] += 1.0 / math.log(max(len(nbrs[w]), 2))
+    per_u = defaultdict(list)
+    for (u, v), (c, sc) in scores.items():
+        per_u[u].append((-sc, v, c))
+    got = {(r.id, r.rank): (r.candidate, r.common, r.score)
+           for r in graph.follow_link_prediction(spark, small_dir).collect()}
+    want = {}
+    for u, lst in per_u.items():
+        for i, (neg, v, c) in enumerate(sorted(lst)[:10]):
+            want[(u, i + 1)] = (v, c, -neg)
+    assert set(got) == set(want)
+    for (u, rank), (v, c, sc) in want.items():
+        gv, gc, gs = got[(u, rank)]
+        assert abs(gs - sc) < 1e-9
+        if gv != v:
+            # Only a tie in floating-point sums may swap candidates.
+            assert abs(scores[(u, gv)][1] - sc) < 1e-9
+        else:
+            assert gc == c
+
+
+def test_weighted_hub_split_is_exact(spark, small_dir):
+    from pyspark.sql import functions as F
+    from visitlens.operators import graph as ops
+    edges = ops.follow_graph(read_table(spark, small_dir, "follow_lines"))
+    weights = ops.nodes(edges).select(F.col("id").alias("w"), (F.length("id") / 7.0).alias("weight"))
+    runs = []
+    for threshold in (1, 4, 10**9):
+        rows = ops.best_two_hop(edges, 3, weights=weights, hub_out_degree=threshold).collect()
+        runs.append(sorted((r.id, r.rank, r.candidate, r.common, round(r.score, 9)) for r in rows))
+    assert runs[0] == runs[1] == runs[2]

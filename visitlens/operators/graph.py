@@ -177,19 +177,12 @@ def reach_within_two(edges: DataFrame, hub_out_degree: int = 1000) -> DataFrame:
     semi-joins against the user's own hubs, never by listing all
     follower x followee pairs of a hub.
     """
-    out_deg = edges.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("dout"))
-    hubs = out_deg.where(F.col("dout") >= hub_out_degree).select("w", F.lit(True).alias("hub"))
-    uw = edges.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(hubs, "w", "left")
-    hub_uw = uw.where(F.col("hub").isNotNull()).select("u", "w")
-    plain_uw = uw.where(F.col("hub").isNull()).select("u", "w")
-    out_edges = edges.select(F.col("src").alias("w"), F.col("dst").alias("v"))
-    hub_edges = out_edges.join(hubs.select("w"), "w", "left_semi")
+    plain_uw, hub_uw, out_edges, hub_edges, sig = _hub_split(edges, hub_out_degree)
     # Ids reached directly or through ordinary accounts (never the user itself).
     other = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
              .union(plain_uw.join(out_edges, "w").select("u", "v"))
              .where(F.col("u") != F.col("v")).distinct())
     # The hub union per distinct signature.
-    sig = hub_uw.groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("sig"))
     sig_sizes = (sig.select("sig").distinct().select("sig", F.explode("sig").alias("w"))
                  .join(hub_edges, "w").select("sig", "v").distinct()
                  .groupBy("sig").agg(F.count(F.lit(1)).alias("a")))
@@ -205,20 +198,78 @@ def reach_within_two(edges: DataFrame, hub_out_degree: int = 1000) -> DataFrame:
     return per_user.select(F.col("u").alias("id"), "direct", reach.alias("reach"))
 
 
-def friend_of_friend(edges: DataFrame, top: int) -> DataFrame:
-    """Per id, the ``top`` candidates reached via followees that it does not follow yet.
+def _hub_split(edges: DataFrame, hub_out_degree: int):
+    """Follow links split by whether the followed account is a hub (>= ``hub_out_degree`` out-links).
 
-    score = number of distinct middle ids. The row-number filter becomes a
-    per-partition group limit before the shuffle by id.
+    Returns ``(plain_uw, hub_uw, out_edges, hub_edges, sig)``: links to ordinary
+    and to hub accounts as (u, w), all out-links and hub out-links as (w, v),
+    and each user's sorted array of followed hubs as (u, sig).
     """
-    cand = (two_hop(edges).where(F.col("u") != F.col("v"))
-            .groupBy("u", "v").agg(F.count(F.lit(1)).alias("score")))
-    known = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    cand = cand.join(known, ["u", "v"], "left_anti")
+    out_deg = edges.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("dout"))
+    hubs = out_deg.where(F.col("dout") >= hub_out_degree).select("w", F.lit(True).alias("hub"))
+    uw = edges.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(hubs, "w", "left")
+    hub_uw = uw.where(F.col("hub").isNotNull()).select("u", "w")
+    plain_uw = uw.where(F.col("hub").isNull()).select("u", "w")
+    out_edges = edges.select(F.col("src").alias("w"), F.col("dst").alias("v"))
+    hub_edges = out_edges.join(hubs.select("w"), "w", "left_semi")
+    sig = hub_uw.groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("sig"))
+    return plain_uw, hub_uw, out_edges, hub_edges, sig
+
+
+def best_two_hop(edges: DataFrame, top: int, weights: DataFrame | None = None,
+                 allowed: DataFrame | None = None, hub_out_degree: int = 1000) -> DataFrame:
+    """Per id u, the ``top`` best ids v reached by u -> w -> v that u does not follow yet.
+
+    ``common`` = number of middle ids w; ``score`` = sum of their weights
+    (``weights(w, weight)``; 1 when not given). ``allowed(v)`` restricts the
+    candidates. Ties go to the smaller id by code point.
+
+    Paths through ordinary accounts are enumerated. Hub accounts are
+    expanded once per distinct set of followed hubs (signature) into a
+    ranked list of (v, hub score); a user reads only the first ``top`` + k
+    entries of its list, k being the number of its own excluded or
+    already-scored entries, instead of every follower receiving every hub
+    followee.
+    """
+    plain_uw, hub_uw, out_edges, hub_edges, sig = _hub_split(edges, hub_out_degree)
+    if weights is None:
+        weights = edges.select(F.col("dst").alias("w")).distinct().select("w", F.lit(1.0).alias("weight"))
+    if allowed is not None:
+        allowed = allowed.select(F.col(allowed.columns[0]).alias("v")).distinct()
+        out_edges = out_edges.join(allowed, "v", "left_semi")
+        hub_edges = hub_edges.join(allowed, "v", "left_semi")
+    followed = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    hub_scores = (sig.select("sig").distinct().select("sig", F.explode("sig").alias("w"))
+                  .join(hub_edges, "w").join(weights, "w")
+                  .groupBy("sig", "v").agg(F.count(F.lit(1)).alias("hc"), F.sum("weight").alias("hs")))
+    ranked = hub_scores.withColumn(
+        "r", F.row_number().over(Window.partitionBy("sig").orderBy(F.desc("hs"), F.asc("v"))))
+    # Candidates with a path through an ordinary account, plus their hub part.
+    plain = (plain_uw.join(out_edges, "w").where(F.col("u") != F.col("v")).join(weights, "w")
+             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("pc"), F.sum("weight").alias("ps")))
+    part1 = (plain.join(followed, ["u", "v"], "left_anti").join(sig, "u", "left")
+             .join(hub_scores, ["sig", "v"], "left")
+             .select("u", "v", (F.col("pc") + F.coalesce("hc", F.lit(0))).alias("common"),
+                     (F.col("ps") + F.coalesce("hs", F.lit(0.0))).alias("score")))
+    # Candidates reached through hubs only; the user's blocked entries are skipped.
+    blocked = (plain.select("u", "v").union(followed).union(sig.select("u", F.col("u").alias("v")))
+               .distinct().join(sig, "u"))
+    blocked_in_list = blocked.join(hub_scores.select("sig", "v"), ["sig", "v"], "left_semi")
+    k = blocked_in_list.groupBy("u").agg(F.count(F.lit(1)).alias("k"))
+    wanted = sig.join(k, "u", "left").select(
+        "u", "sig", F.explode(F.sequence(F.lit(1), F.lit(top) + F.coalesce("k", F.lit(0)))).alias("r"))
+    part2 = (wanted.join(ranked, ["sig", "r"]).join(blocked_in_list.select("u", "v"), ["u", "v"], "left_anti")
+             .select("u", "v", F.col("hc").alias("common"), F.col("hs").alias("score")))
     w = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("v"))
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-            .select(F.col("u").alias("id"), F.col("rank").cast("int"),
-                    F.col("v").alias("candidate"), "score"))
+    return (part1.unionByName(part2).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+            .select(F.col("u").alias("id"), F.col("rank").cast("int"), F.col("v").alias("candidate"),
+                    F.col("common").cast("bigint").alias("common"), "score"))
+
+
+def friend_of_friend(edges: DataFrame, top: int, hub_out_degree: int = 1000) -> DataFrame:
+    """Per id, the ``top`` candidates by number of shared middle accounts (see :func:`best_two_hop`)."""
+    best = best_two_hop(edges, top, hub_out_degree=hub_out_degree)
+    return best.select("id", "rank", "candidate", F.col("common").alias("score"))
 
 
 def undirected(edges: DataFrame) -> DataFrame:

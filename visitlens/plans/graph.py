@@ -395,19 +395,13 @@ def follow_link_prediction(spark: SparkSession, data_dir: str, top: int = 10) ->
     is Adamic-Adar over those middle accounts: each w adds 1/ln(degree(w)),
     degree counting distinct neighbours in either direction, so paths
     through celebrities count for little. ``common`` is the number of
-    middle accounts. Keeps the ``top`` best candidates per id.
+    middle accounts. Keeps the ``top`` best candidates per id; hub accounts
+    are expanded once per set of followed hubs (see ``best_two_hop``).
     """
     edges = _graph(spark, data_dir, reused=True)
     links = g.undirected(edges)
-    deg = (links.select(F.col("a").alias("w")).union(links.select(F.col("b").alias("w")))
-           .groupBy("w").agg(F.count(F.lit(1)).alias("dw")))
-    paths = g.two_hop(edges).where(F.col("u") != F.col("v")).join(deg, "w")
-    pairs = (paths.groupBy(F.col("u").alias("id"), F.col("v").alias("candidate"))
-             .agg(F.count(F.lit(1)).alias("common"),
-                  F.sum(1.0 / F.log(F.greatest(F.col("dw"), F.lit(2)))).alias("score")))
-    followed = edges.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
-    known = _users(spark, data_dir).select(F.col("id").alias("candidate"))
-    pairs = pairs.join(followed, ["id", "candidate"], "left_anti").join(known, "candidate", "left_semi")
-    w = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("candidate"))
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-            .select("id", F.col("rank").cast("int"), "candidate", "common", "score"))
+    weights = (links.select(F.col("a").alias("w")).union(links.select(F.col("b").alias("w")))
+               .groupBy("w").agg(F.count(F.lit(1)).alias("dw"))
+               .select("w", (1.0 / F.log(F.greatest(F.col("dw"), F.lit(2)))).alias("weight")))
+    known = _users(spark, data_dir).select("id")
+    return g.best_two_hop(edges, top, weights=weights, allowed=known)
