@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.text import (fields, minute_of_day, normalized_query, seconds_of_day,
+from visitlens.functions.text import (fields, normalized_query, seconds_of_day,
                                       terms, url_host, valid_hh_mm, valid_hh_mm_ss)
 from visitlens.operators import sketches, traffic
 from visitlens.session import run_folder
