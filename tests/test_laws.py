@@ -60,3 +60,12 @@ def test_fields_match_python(spark, lines):
     got = {r.i: list(r.f) for r in df.select("i", fields("v").alias("f")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == _python_fields(line), line
+
+
+def test_strict_equals_its_join_form(spark, small_dir):
+    from visitlens.operators import traffic as ops
+    log = ops.parse_search_log(read_table(spark, small_dir, "search_lines"))
+    timed = log.where(F.col("time").isNotNull())
+    join_form = ops.join_metrics(ops.page_views(timed), ops.unique_visitors(ops.well_formed(log)))
+    one_scan = ops.pv_uv_strict(log)
+    assert sorted(map(tuple, join_form.collect())) == sorted(map(tuple, one_scan.collect()))
