@@ -139,7 +139,7 @@ def test_link_prediction_excludes_followed(spark, small_dir):
         assert (r.id, r.candidate) not in edges and r.id != r.candidate and 1 <= r.rank <= 10
 
 
-def test_hub_aware_reach_matches_reference(spark, data_root):
+def test_hub_aware_reach_matches_expected_sql(spark, data_root):
     from oracle import assert_same
     from visitlens.operators import graph as ops
     for folder in ("sf0.001", "odd"):
@@ -151,7 +151,7 @@ def test_hub_aware_reach_matches_reference(spark, data_root):
             assert_same(ops.reach_within_two(edges, hub_out_degree=threshold), d, graph.TWO_HOP_REACH_SQL)
 
 
-def test_hub_aware_recommendations_match_reference(spark, data_root):
+def test_hub_aware_recommendations_match_expected_sql(spark, data_root):
     from oracle import assert_same
     from visitlens.operators import graph as ops
     for folder in ("sf0.001", "odd"):

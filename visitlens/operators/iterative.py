@@ -3,7 +3,7 @@
 Each round is one join and one aggregate. Rounds are cached and, every few
 rounds, checkpointed into the shared checkpoint folder, so lineage stays
 short and a lost executor recomputes at most a few rounds. Only one small
-row of round statistics comes back to the driver per round.
+row of round statistics comes back to the Spark driver per round.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, tol: float,
     teleport and the dangling rank both spread evenly, the ranks are the
     normalised solution of x = (1-d)/N + d * M x, where M only follows
     out-links; iterating that needs no per-round total, so several rounds
-    run as one job and the driver sees one number per check. Iteration
+    run as one job and the Spark driver sees one number per check. Iteration
     stops when no value moves by more than ``tol`` of itself in the last
     round, which keeps every rank within about 6 * tol relative of the
     fixed point.

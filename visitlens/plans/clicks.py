@@ -18,7 +18,7 @@ from visitlens.sources.tables import read_table, write_table
 from visitlens.sources.topics import write_message_files
 
 
-# Reference SQL building block (DuckDB over a view named click_messages):
+# Expected results in SQL, building block (DuckDB over a view named click_messages):
 # every message with its decoded fields and reject reason.
 DECODED_SQL = """
 m AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM click_messages),
@@ -310,7 +310,7 @@ def click_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = _accepted(spark, data_dir)
     live = accepted.where(F.col("event_time").isNotNull()).select(
         "uid", F.col("event_time").alias("ms"), F.col("click_count").alias("c"))
-    # The forecast hour follows the last arrival hour: one scalar for the driver.
+    # The forecast hour follows the last arrival hour: one scalar for the Spark driver.
     last = accepted.agg(F.max(F.floor(F.unix_millis("timestamp") / 3_600_000))).first()[0]
     if last is None:
         return spark.createDataFrame([], "uid string, hour_start timestamp, forecast_clicks double")

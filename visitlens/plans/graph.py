@@ -39,7 +39,7 @@ def _graph(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFram
     return edges
 
 
-# Reference SQL building blocks (DuckDB): positional paths and users, and G.
+# Expected results in SQL, building blocks (DuckDB): positional paths and users, and G.
 PATHS_SQL = """
 ps AS (SELECT line_id, value, string_split(value, ',') AS f FROM follow_lines),
 p AS (SELECT line_id, f[1] AS id, f[2] AS follower, f[3] AS follower_id, f[4] AS followee,
@@ -53,7 +53,7 @@ g AS (SELECT DISTINCT src, dst FROM (SELECT follower_id AS src, id AS dst FROM g
                                      UNION ALL SELECT id, followee_id FROM gp) WHERE src <> dst)
 """
 
-# Reference SQL: name edges behind the name lists.
+# Expected result in SQL: name edges behind the name lists.
 FOLLOW_EDGES_BY_NAME_SQL = f"""
 WITH {PATHS_SQL}
 SELECT id, followee AS dst FROM np JOIN vu USING (id)
@@ -72,7 +72,7 @@ def follow_edges_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return _name_edges(spark, data_dir)
 
 
-# Reference SQL: name lists.
+# Expected result in SQL: name lists.
 FOLLOW_LISTS_BY_NAME_SQL = f"""
 SELECT id, string_agg(dst, '+' ORDER BY dst) AS followees FROM ({FOLLOW_EDGES_BY_NAME_SQL}) GROUP BY id
 """
@@ -96,7 +96,7 @@ def follow_lists_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists
 
 
-# Reference SQL: the lists as text lines.
+# Expected result in SQL: the lists as text lines.
 FOLLOW_LIST_LINES_SQL = f"""
 SELECT id || '-->' || followees AS value FROM ({FOLLOW_LISTS_BY_NAME_SQL})
 """
@@ -109,7 +109,7 @@ def follow_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_text_lines(lines, run_folder(spark, "follow_list_lines"))
 
 
-# Reference SQL: id edges and id lists.
+# Expected result in SQL: id edges and id lists.
 FOLLOW_EDGES_BY_ID_SQL = f"""
 WITH {PATHS_SQL}
 SELECT id, followee_id AS dst FROM gp UNION ALL SELECT follower_id, id FROM gp
@@ -153,7 +153,7 @@ def follow_paths_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clean, out + "/paths")
 
 
-# Reference SQL: users as (line_id, id, name).
+# Expected result in SQL: users as (line_id, id, name).
 USERS_LOAD_SQL = f"""
 WITH {PATHS_SQL}
 SELECT line_id, id, name FROM vu
@@ -168,7 +168,7 @@ def users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(g.valid_users(users).select("line_id", "id", "name"), out + "/users")
 
 
-# Reference SQL: paths with the middle user's name.
+# Expected result in SQL: paths with the middle user's name.
 PATHS_WITH_USER_NAMES_SQL = f"""
 WITH {PATHS_SQL}
 SELECT id, follower, follower_id, followee, followee_id, name
@@ -183,7 +183,7 @@ def paths_with_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.with_user_names(paths, users).select(*g.PATH_COLUMNS, "name")
 
 
-# Reference SQL: the header line of the export.
+# Expected result in SQL: the header line of the export.
 FOLLOW_FILE_HEADER_SQL = """
 WITH h AS (SELECT value FROM follow_lines ORDER BY line_id LIMIT 1)
 SELECT h.value AS header, h.value = 'id,follower,follower_id,followee,followee_id' AS matches,
@@ -204,7 +204,7 @@ def follow_file_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ graph analytics
 
-# Reference SQL: distinct followers and followees per id.
+# Expected result in SQL: distinct followers and followees per id.
 FOLLOWER_COUNTS_SQL = f"""
 WITH {PATHS_SQL}, n AS (SELECT src AS id FROM g UNION SELECT dst FROM g)
 SELECT n.id, (SELECT count(*) FROM g WHERE g.dst = n.id) AS followers,
@@ -217,7 +217,7 @@ def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.degrees(_graph(spark, data_dir))
 
 
-# Reference SQL: the 20 most followed accounts with names.
+# Expected result in SQL: the 20 most followed accounts with names.
 TOP_FOLLOWED_ACCOUNTS_SQL = f"""
 WITH {PATHS_SQL},
 fc AS (SELECT dst AS id, count(*) AS followers FROM g GROUP BY dst),
@@ -242,7 +242,7 @@ def top_followed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.join(names, "id", "left").select("rank", "id", "followers", "name")
 
 
-# Reference SQL: mutual follows.
+# Expected result in SQL: mutual follows.
 MUTUAL_FOLLOWS_SQL = f"""
 WITH {PATHS_SQL}
 SELECT a.src AS a, a.dst AS b FROM g a JOIN g b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
@@ -254,7 +254,7 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.mutual_pairs(_graph(spark, data_dir, reused=True))
 
 
-# Reference SQL: ids on paths that the user list does not know.
+# Expected result in SQL: ids on paths that the user list does not know.
 UNKNOWN_PATH_USERS_SQL = f"""
 WITH {PATHS_SQL},
 pp AS (SELECT * FROM p WHERE n >= 5),
@@ -283,7 +283,7 @@ def unknown_path_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return used.join(known, "id", "left_anti")
 
 
-# Reference SQL: ids listed more than once in the user export.
+# Expected result in SQL: ids listed more than once in the user export.
 DUPLICATE_USERS_SQL = f"""
 WITH {PATHS_SQL}
 SELECT id, count(*) AS copies, count(DISTINCT coalesce(name, '')) AS names,
@@ -302,7 +302,7 @@ def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
             .where("copies >= 2"))
 
 
-# Reference SQL: users outside the graph.
+# Expected result in SQL: users outside the graph.
 USERS_WITHOUT_EDGES_SQL = f"""
 WITH {PATHS_SQL}
 SELECT DISTINCT id FROM u WHERE id NOT IN (SELECT src FROM g) AND id NOT IN (SELECT dst FROM g)
@@ -315,7 +315,7 @@ def users_without_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.join(g.nodes(_graph(spark, data_dir)), "id", "left_anti")
 
 
-# Reference SQL: accounts per follower count.
+# Expected result in SQL: accounts per follower count.
 FOLLOW_DEGREE_DISTRIBUTION_SQL = f"""
 WITH {PATHS_SQL}, n AS (SELECT src AS id FROM g UNION SELECT dst FROM g),
 d AS (SELECT n.id, count(g.src) AS followers FROM n LEFT JOIN g ON g.dst = n.id GROUP BY n.id)
@@ -328,7 +328,7 @@ def follow_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.degrees(_graph(spark, data_dir)).groupBy("followers").agg(F.count(F.lit(1)).alias("accounts"))
 
 
-# Reference SQL: one- and two-hop reach.
+# Expected result in SQL: one- and two-hop reach.
 TWO_HOP_REACH_SQL = f"""
 WITH {PATHS_SQL},
 r AS (SELECT src AS u, dst AS v FROM g UNION SELECT a.src, b.dst FROM g a JOIN g b ON a.dst = b.src)
@@ -342,7 +342,7 @@ def two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.reach_within_two(_graph(spark, data_dir, reused=True))
 
 
-# Reference SQL: friend-of-friend recommendations.
+# Expected result in SQL: friend-of-friend recommendations.
 FOLLOW_RECOMMENDATIONS_SQL = f"""
 WITH {PATHS_SQL},
 c AS (SELECT a.src AS u, b.dst AS v, count(*) AS score FROM g a JOIN g b ON a.dst = b.src
@@ -358,7 +358,7 @@ def follow_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.friend_of_friend(_graph(spark, data_dir, reused=True), top=5)
 
 
-# Reference SQL: triangles per id, direction ignored.
+# Expected result in SQL: triangles per id, direction ignored.
 TRIANGLE_COUNT_SQL = f"""
 WITH {PATHS_SQL},
 l AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM g),

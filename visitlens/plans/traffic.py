@@ -29,7 +29,7 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir).select("line_id", "value", fields("value").alias("f"))
 
 
-# Reference SQL (DuckDB over a view named search_lines): the parsed log.
+# Expected result in SQL (DuckDB over a view named search_lines): the parsed log.
 SEARCH_LOG_SQL = """
 WITH s AS (SELECT line_id, string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS f
            FROM search_lines)
@@ -54,7 +54,7 @@ def search_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(log, run_folder(spark, "search_log") + "/log")
 
 
-# Reference SQL: lines that cannot give a minute of day.
+# Expected result in SQL: lines that cannot give a minute of day.
 SEARCH_LOG_REJECTS_SQL = """
 SELECT line_id, value, 'short_time' AS reason FROM search_lines
 WHERE length(split_part(value, chr(9), 1)) < 5
@@ -67,7 +67,7 @@ def search_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(rejects, run_folder(spark, "search_log") + "/rejects")
 
 
-# Reference SQL: lenient page views and exact unique visitors per minute.
+# Expected result in SQL: lenient page views and exact unique visitors per minute.
 PV_UV_PER_MINUTE_SQL = f"""
 SELECT "time", count(*) AS pv, count(DISTINCT uid) AS uv FROM ({SEARCH_LOG_SQL}) GROUP BY 1
 """
@@ -83,7 +83,7 @@ def pv_uv_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(traffic.pv_uv(log), run_folder(spark, "pv_uv_per_minute"))
 
 
-# Reference SQL: the older job, where only five-field lines give visitors.
+# Expected result in SQL: the older job, where only five-field lines give visitors.
 PV_UV_PER_MINUTE_STRICT_SQL = f"""
 WITH log AS ({SEARCH_LOG_SQL})
 SELECT "time", pv, uv
@@ -106,7 +106,7 @@ def pv_uv_per_minute_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(traffic.pv_uv_strict(log), out + "/result")
 
 
-# Reference SQL: lines per minute of day.
+# Expected result in SQL: lines per minute of day.
 PAGE_VIEWS_PER_MINUTE_SQL = f"""
 SELECT "time", count(*) AS pv FROM ({SEARCH_LOG_SQL}) GROUP BY 1
 """
@@ -118,7 +118,7 @@ def page_views_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.page_views(log)
 
 
-# Reference SQL: distinct (minute, visitor) pairs.
+# Expected result in SQL: distinct (minute, visitor) pairs.
 VISITOR_MINUTES_SQL = f"""
 SELECT DISTINCT "time", uid FROM ({SEARCH_LOG_SQL}) WHERE "time" IS NOT NULL AND uid IS NOT NULL
 """
@@ -129,7 +129,7 @@ def visitor_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.visitors(traffic.time_and_uid(_lines(spark, data_dir)))
 
 
-# Reference SQL: exact distinct visitors per minute.
+# Expected result in SQL: exact distinct visitors per minute.
 UNIQUE_VISITORS_PER_MINUTE_SQL = f"""
 SELECT "time", count(DISTINCT uid) AS uv FROM ({SEARCH_LOG_SQL})
 WHERE "time" IS NOT NULL AND uid IS NOT NULL GROUP BY 1
@@ -141,7 +141,7 @@ def unique_visitors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.unique_visitors(traffic.time_and_uid(_lines(spark, data_dir)))
 
 
-# Reference SQL: well-formed five-field lines.
+# Expected result in SQL: well-formed five-field lines.
 FIVE_FIELD_LINES_SQL = f"""
 SELECT line_id, "time", uid, content, count_order, count_click FROM ({SEARCH_LOG_SQL})
 WHERE n_fields = 5 AND "time" IS NOT NULL
@@ -154,7 +154,7 @@ def five_field_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.well_formed(log).drop("url", "n_fields")
 
 
-# Reference SQL: the lenient result as text lines time,pv,uv.
+# Expected result in SQL: the lenient result as text lines time,pv,uv.
 PV_UV_REPORT_LINES_SQL = f"""
 SELECT coalesce("time", '') || ',' || pv || ',' || uv AS value FROM ({PV_UV_PER_MINUTE_SQL})
 """
@@ -167,7 +167,7 @@ def pv_uv_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_text_lines(lines, run_folder(spark, "pv_uv_report_lines"))
 
 
-# Reference SQL: minute, hour and day levels together.
+# Expected result in SQL: minute, hour and day levels together.
 PV_UV_HOURLY_ROLLUP_SQL = f"""
 WITH log AS (SELECT "time", uid, substr("time", 1, 2) AS hour FROM ({SEARCH_LOG_SQL}))
 SELECT 'minute' AS level, hour, "time", count(*) AS pv, count(DISTINCT uid) AS uv
@@ -274,7 +274,7 @@ def _minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pv")))
 
 
-# Reference SQL: page views with a trailing five-minute total.
+# Expected result in SQL: page views with a trailing five-minute total.
 PV_MOVING_5MIN_SQL = """
 WITH m AS (SELECT substr(value, 1, 5) AS "time", count(*) AS pv FROM search_lines
            WHERE regexp_matches(value, '^([01][0-9]|2[0-3]):[0-5][0-9]') GROUP BY 1),
@@ -296,7 +296,7 @@ def pv_moving_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("time", "pv", F.sum("pv").over(w).cast("bigint").alias("pv_5min"))
 
 
-# Reference SQL: the busiest minute of each hour.
+# Expected result in SQL: the busiest minute of each hour.
 BUSIEST_MINUTE_PER_HOUR_SQL = """
 WITH m AS (SELECT substr(value, 1, 5) AS "time", substr(value, 1, 2) AS hour, count(*) AS pv
            FROM search_lines WHERE regexp_matches(value, '^([01][0-9]|2[0-3]):[0-5][0-9]') GROUP BY 1, 2)
@@ -321,7 +321,7 @@ def repeat_searches(spark: SparkSession, data_dir: str) -> DataFrame:
             .where("times >= 2"))
 
 
-# Reference SQL: traffic per clicked result host.
+# Expected result in SQL: traffic per clicked result host.
 URL_HOST_COUNTS_SQL = """
 WITH s AS (SELECT string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS f FROM search_lines),
      u AS (SELECT f[2] AS uid, f[len(f)] AS url FROM s WHERE len(f) >= 5)
@@ -340,7 +340,7 @@ def url_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(nonempty_uid).alias("users")))
 
 
-# Reference SQL: lines shipped more than once.
+# Expected result in SQL: lines shipped more than once.
 DUPLICATE_SEARCH_LINES_SQL = """
 SELECT value, count(*) AS copies, min(line_id) AS first_line_id FROM search_lines
 GROUP BY value HAVING count(*) >= 2

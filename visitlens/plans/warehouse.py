@@ -19,7 +19,7 @@ def register_click_table(spark: SparkSession, data_dir: str, name: str = "t_clic
     return name
 
 
-# Reference SQL (DuckDB over a view named t_click).
+# Expected result in SQL (DuckDB over a view named t_click).
 TABLE_ROW_COUNT_SQL = "SELECT count(*) AS n FROM t_click"
 
 

@@ -49,7 +49,7 @@ def read_jdbc(spark: SparkSession, url: str, query: str, **options: str) -> Data
     """Run ``query`` on a remote SQL database and read back its result.
 
     The query text is sent as-is, so aggregates in it run on the server and
-    only their result rows travel. Credentials and driver go in ``options``
+    only their result rows travel. Credentials and the JDBC driver class go in ``options``
     (``user``, ``password``, ``driver``).
     """
     reader = spark.read.format("jdbc").option("url", url).option("query", query)
