@@ -71,11 +71,12 @@ def sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table.
+                mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the written table.
 
-    Overwrite mode makes a rerun replace the previous output, so the table
-    never holds the same rows twice.
+    By default an existing path is an error, never replaced: jobs write
+    each run to a fresh folder, so a rerun cannot hold the same rows twice
+    and nothing already there is removed.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -85,8 +86,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_text_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write a one-column ``value`` DataFrame as a text folder and read it back."""
-    lines.select("value").write.mode("overwrite").text(path)
+    """Write a one-column ``value`` DataFrame as a new text folder and read it back."""
+    lines.select("value").write.mode("errorifexists").text(path)
     return lines.sparkSession.read.text(path)
 
 

@@ -45,16 +45,19 @@ def start_click_deltas(messages: DataFrame, folder: str, checkpoint: str,
                        trigger: str = LIVE) -> StreamingQuery:
     """Write each micro-batch's click sums per (five-second arrival batch, uid).
 
-    Micro-batch N overwrites ``folder/batch_id=N``, so a replay rewrites the
-    same folder and a restart from the checkpoint neither skips nor repeats
-    a batch. With the live five-second trigger a micro-batch is one arrival
-    batch; :func:`read_deltas` merges any arrival batch split across
-    micro-batches.
+    Micro-batch N writes into its own folder ``folder/batch_id=N``, and a
+    restart from the checkpoint neither skips nor repeats a batch. A batch
+    replayed after a failure recomputes the same sums from the same
+    offsets; :func:`read_deltas` keeps one copy per (micro-batch, arrival
+    batch, uid), so the replay changes nothing and no file is ever
+    deleted. With the live five-second trigger a micro-batch is one
+    arrival batch; :func:`read_deltas` also merges an arrival batch split
+    across micro-batches.
     """
     accepted = fc.accepted(_decoded(messages))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        oc.batch_deltas(batch).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        oc.batch_deltas(batch).write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
 
     return start(accepted.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -62,7 +65,8 @@ def start_click_deltas(messages: DataFrame, folder: str, checkpoint: str,
 def read_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """``batch_start, uid, clicks`` from the delta folders."""
     rows = spark.read.schema("batch_start timestamp, uid string, clicks bigint, batch_id bigint").parquet(folder)
-    return rows.groupBy("batch_start", "uid").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    once = rows.groupBy("batch_id", "batch_start", "uid").agg(F.max("clicks").alias("clicks"))
+    return once.groupBy("batch_start", "uid").agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
 
 def totals_from_deltas(deltas: DataFrame) -> DataFrame:
