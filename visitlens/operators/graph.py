@@ -182,6 +182,10 @@ def reach_within_two(edges: DataFrame, hub_out_degree: int = 1000) -> DataFrame:
     other = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
              .union(plain_uw.join(out_edges, "w").select("u", "v"))
              .where(F.col("u") != F.col("v")).distinct())
+    direct = edges.groupBy(F.col("src").alias("u")).agg(F.count(F.lit(1)).alias("direct"))
+    if hub_uw is None:
+        reached = other.groupBy("u").agg(F.count(F.lit(1)).alias("reach"))
+        return direct.join(reached, "u").select(F.col("u").alias("id"), "direct", "reach")
     # The hub union per distinct signature.
     sig_sizes = (sig.select("sig").distinct().select("sig", F.explode("sig").alias("w"))
                  .join(hub_edges, "w").select("sig", "v").distinct()
@@ -191,7 +195,6 @@ def reach_within_two(edges: DataFrame, hub_out_degree: int = 1000) -> DataFrame:
               .select("u").distinct().select("u", F.lit(1).alias("own")))
     covered = (other.join(hub_uw, "u").join(hub_edges, ["w", "v"], "left_semi").select("u", "v").distinct())
     rest = other.join(covered, ["u", "v"], "left_anti").groupBy("u").agg(F.count(F.lit(1)).alias("b"))
-    direct = edges.groupBy(F.col("src").alias("u")).agg(F.count(F.lit(1)).alias("direct"))
     per_user = (direct.join(sig, "u", "left").join(sig_sizes, "sig", "left").join(in_own, "u", "left")
                 .join(rest, "u", "left"))
     reach = (F.coalesce("a", F.lit(0)) - F.coalesce("own", F.lit(0)) + F.coalesce("b", F.lit(0))).cast("bigint")
@@ -203,14 +206,17 @@ def _hub_split(edges: DataFrame, hub_out_degree: int):
 
     Returns ``(plain_uw, hub_uw, out_edges, hub_edges, sig)``: links to ordinary
     and to hub accounts as (u, w), all out-links and hub out-links as (w, v),
-    and each user's sorted array of followed hubs as (u, sig).
+    and each user's sorted array of followed hubs as (u, sig); ``hub_uw`` is
+    None when the graph has no hub (checked with one small aggregate).
     """
     out_deg = edges.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("dout"))
     hubs = out_deg.where(F.col("dout") >= hub_out_degree).select("w", F.lit(True).alias("hub"))
+    out_edges = edges.select(F.col("src").alias("w"), F.col("dst").alias("v"))
+    if not hubs.take(1):
+        return edges.select(F.col("src").alias("u"), F.col("dst").alias("w")), None, out_edges, None, None
     uw = edges.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(hubs, "w", "left")
     hub_uw = uw.where(F.col("hub").isNotNull()).select("u", "w")
     plain_uw = uw.where(F.col("hub").isNull()).select("u", "w")
-    out_edges = edges.select(F.col("src").alias("w"), F.col("dst").alias("v"))
     hub_edges = out_edges.join(hubs.select("w"), "w", "left_semi")
     sig = hub_uw.groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("sig"))
     return plain_uw, hub_uw, out_edges, hub_edges, sig
@@ -237,16 +243,22 @@ def best_two_hop(edges: DataFrame, top: int, weights: DataFrame | None = None,
     if allowed is not None:
         allowed = allowed.select(F.col(allowed.columns[0]).alias("v")).distinct()
         out_edges = out_edges.join(allowed, "v", "left_semi")
-        hub_edges = hub_edges.join(allowed, "v", "left_semi")
+        if hub_edges is not None:
+            hub_edges = hub_edges.join(allowed, "v", "left_semi")
     followed = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    order = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("v"))
+    plain = (plain_uw.join(out_edges, "w").where(F.col("u") != F.col("v")).join(weights, "w")
+             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("pc"), F.sum("weight").alias("ps")))
+    if hub_uw is None:
+        cand = plain.join(followed, ["u", "v"], "left_anti").select(
+            "u", "v", F.col("pc").alias("common"), F.col("ps").alias("score"))
+        return _top_per_user(cand, order, top)
     hub_scores = (sig.select("sig").distinct().select("sig", F.explode("sig").alias("w"))
                   .join(hub_edges, "w").join(weights, "w")
                   .groupBy("sig", "v").agg(F.count(F.lit(1)).alias("hc"), F.sum("weight").alias("hs")))
     ranked = hub_scores.withColumn(
         "r", F.row_number().over(Window.partitionBy("sig").orderBy(F.desc("hs"), F.asc("v"))))
     # Candidates with a path through an ordinary account, plus their hub part.
-    plain = (plain_uw.join(out_edges, "w").where(F.col("u") != F.col("v")).join(weights, "w")
-             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("pc"), F.sum("weight").alias("ps")))
     part1 = (plain.join(followed, ["u", "v"], "left_anti").join(sig, "u", "left")
              .join(hub_scores, ["sig", "v"], "left")
              .select("u", "v", (F.col("pc") + F.coalesce("hc", F.lit(0))).alias("common"),
@@ -260,8 +272,12 @@ def best_two_hop(edges: DataFrame, top: int, weights: DataFrame | None = None,
         "u", "sig", F.explode(F.sequence(F.lit(1), F.lit(top) + F.coalesce("k", F.lit(0)))).alias("r"))
     part2 = (wanted.join(ranked, ["sig", "r"]).join(blocked_in_list.select("u", "v"), ["u", "v"], "left_anti")
              .select("u", "v", F.col("hc").alias("common"), F.col("hs").alias("score")))
-    w = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("v"))
-    return (part1.unionByName(part2).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return _top_per_user(part1.unionByName(part2), order, top)
+
+
+def _top_per_user(cand: DataFrame, order, top: int) -> DataFrame:
+    """The ``top`` rows per user by ``order``, limited per partition before the shuffle."""
+    return (cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select(F.col("u").alias("id"), F.col("rank").cast("int"), F.col("v").alias("candidate"),
                     F.col("common").cast("bigint").alias("common"), "score"))
 
