@@ -193,13 +193,16 @@ FROM h
 
 
 def follow_file_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first line of the export, whether it is the expected header, and its count."""
+    """The first line of the export, whether it is the expected header, and its count.
+
+    The first line is one row; every line is matched against it through a
+    broadcast of that row and counted map-side, so no line is shuffled.
+    """
     lines = read_table(spark, data_dir, "follow_lines")
     first = lines.agg(F.min_by("value", "line_id").alias("header"))
-    counts = lines.groupBy("value").agg(F.count(F.lit(1)).alias("n_headers"))
-    # ``first`` is a single row, so the join below broadcasts one row.
-    return (counts.join(F.broadcast(first), counts["value"] == first["header"])
-            .select("header", (F.col("header") == g.PATH_HEADER).alias("matches"), "n_headers"))
+    hits = lines.join(F.broadcast(first), lines["value"] == first["header"])
+    counts = hits.groupBy("header").agg(F.count(F.lit(1)).alias("n_headers"))
+    return counts.select("header", (F.col("header") == g.PATH_HEADER).alias("matches"), "n_headers")
 
 
 # ------------------------------------------------------------ graph analytics
