@@ -3,8 +3,9 @@
 A follow-export line ``id,follower,follower_id,followee,followee_id`` is a
 two-hop path: ``follower`` follows ``id`` and ``id`` follows ``followee``.
 Celebrity ids sit on very many paths, so joins keyed by id rely on adaptive
-skew-join splitting, aggregates combine map-side, and every per-node
-enumeration is bounded (degree-ordered wedges for triangles).
+skew-join splitting, aggregates combine map-side, triangles enumerate only
+degree-ordered wedges, and two-hop jobs expand hub accounts once per set of
+followed hubs instead of once per follower.
 """
 
 from __future__ import annotations
