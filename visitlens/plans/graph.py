@@ -408,3 +408,31 @@ def follow_link_prediction(spark: SparkSession, data_dir: str, top: int = 10) ->
                .select("w", (1.0 / F.log(F.greatest(F.col("dw"), F.lit(2)))).alias("weight")))
     known = _users(spark, data_dir).select("id")
     return g.best_two_hop(edges, top, weights=weights, allowed=known)
+
+
+# Expected result in SQL: followers followed back, per account.
+FOLLOW_BACK_RATES_SQL = f"""
+WITH {PATHS_SQL},
+fin AS (SELECT dst AS id, count(*) AS followers FROM g GROUP BY dst),
+back AS (SELECT a.dst AS id, count(*) AS followed_back FROM g a JOIN g b ON a.src = b.dst AND a.dst = b.src
+         GROUP BY a.dst)
+SELECT id, followers, coalesce(followed_back, 0) AS followed_back,
+       coalesce(followed_back, 0) / followers AS back_rate
+FROM fin LEFT JOIN back USING (id)
+"""
+
+
+def follow_back_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per followed account: followers, how many of them it follows back, and the share.
+
+    Reciprocal edges are found by joining G with itself on the reversed
+    pair (a pair key, so celebrity ids do not concentrate in one task).
+    """
+    edges = _graph(spark, data_dir, reused=True)
+    back = g.mutual_pairs(edges)
+    per_id = (back.select(F.col("a").alias("id")).union(back.select(F.col("b").alias("id")))
+              .groupBy("id").agg(F.count(F.lit(1)).alias("followed_back")))
+    followers = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
+    fb = F.coalesce("followed_back", F.lit(0)).cast("bigint")
+    return followers.join(per_id, "id", "left").select(
+        "id", "followers", fb.alias("followed_back"), (fb / F.col("followers")).cast("double").alias("back_rate"))

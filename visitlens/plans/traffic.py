@@ -411,3 +411,36 @@ def user_activity_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed:
         "uid", F.col("cluster").cast("int"), F.col("lines").cast("bigint"),
         F.lpad(peak.cast("string"), 2, "0").alias("peak_hour"))
     return out
+
+
+# Expected result in SQL: new and returning visitors per hour of day.
+NEW_VISITORS_PER_HOUR_SQL = """
+WITH s AS (SELECT string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS f FROM search_lines),
+     v AS (SELECT f[2] AS uid, f[1] AS t FROM s
+           WHERE len(f) >= 2 AND length(f[2]) > 0
+             AND regexp_full_match(f[1], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+     first_seen AS (SELECT uid, substr(min(t), 1, 2) AS first_hour FROM v GROUP BY uid),
+     seen AS (SELECT DISTINCT substr(t, 1, 2) AS hour, uid FROM v)
+SELECT hour, count(*) AS visitors,
+       count(*) FILTER (WHERE hour = first_hour) AS new_visitors,
+       count(*) FILTER (WHERE hour <> first_hour) AS returning_visitors
+FROM seen JOIN first_seen USING (uid) GROUP BY hour
+"""
+
+
+def new_visitors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors per hour of day, split into first-time (that day) and returning ones.
+
+    Uses lines with a valid ``HH:mm:ss`` time and a non-empty uid. A
+    visitor is new in the hour of its earliest line and returning in every
+    later hour it searches in. Each visitor's first hour is one partial
+    aggregate; (hour, visitor) pairs are at most 24 per visitor.
+    """
+    v = _timed_visits(spark, data_dir).select(F.get("f", 1).alias("uid"), F.get("f", 0).alias("t"))
+    first = v.groupBy("uid").agg(F.substring(F.min("t"), 1, 2).alias("first_hour"))
+    seen = v.select(F.substring("t", 1, 2).alias("hour"), "uid").distinct()
+    joined = seen.join(first, "uid")
+    return joined.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count(F.when(F.col("hour") == F.col("first_hour"), 1)).alias("new_visitors"),
+        F.count(F.when(F.col("hour") != F.col("first_hour"), 1)).alias("returning_visitors"))
