@@ -142,3 +142,10 @@ def test_event_time_lateness(spark, table_dir):
     late_hour = dt.datetime.fromtimestamp((late_arrival - 300_000) // 3_600_000 * 3600, dt.timezone.utc)
     assert hours[late_hour.replace(tzinfo=None)] == 4.0
     assert len(hours) == 6
+
+
+def test_streaming_top_queries_equal_batch(spark, small_dir):
+    from visitlens.plans import traffic
+    stream = sorted(map(tuple, streams.stream_top_queries_per_hour(spark, small_dir).collect()))
+    batch = sorted(map(tuple, traffic.top_queries_per_hour(spark, small_dir).collect()))
+    assert stream == batch and stream
