@@ -81,6 +81,7 @@ def test_query_normalisation(spark, table_dir):
 
 
 def test_sessions_split_on_gaps(spark, table_dir):
+    # Invented log lines: a 29:59 gap, a 30:01 gap, a repeat, another visitor, an invalid hour.
     rows = [(0, "10:00:00\tu\t[a]"), (1, "10:29:59\tu\t[b]"), (2, "11:00:00\tu\t[c]"),
             (3, "11:00:00\tu\t[c]"), (4, "23:59:59\tv\t[d]"), (5, "25:00:00\tu\t[e]")]
     d = table_dir(search_lines=(rows, LINES))
@@ -89,6 +90,7 @@ def test_sessions_split_on_gaps(spark, table_dir):
 
 
 def test_heavy_hitters_against_exact_counts(spark, table_dir):
+    # Invented log: one query in a fifth of the lines, one rare, many others spread thin.
     rows = []
     for i in range(4000):
         q = "[hot]" if i % 5 == 0 else ("[warm]" if i % 97 == 0 else f"[q{i % 700}]")
@@ -108,6 +110,7 @@ def test_heavy_hitters_against_exact_counts(spark, table_dir):
 
 
 def test_quantiles_are_observed_counts(spark, table_dir):
+    # Invented log: fifty visitors with 18 lines each and one visitor with 100.
     rows = [(i, f"00:00:00\tu{i % 50 if i < 900 else 'hot'}\t[q]") for i in range(1000)]
     d = table_dir(search_lines=(rows, LINES))
     r = traffic.approx_lines_per_user_quantiles(spark, d).collect()[0]
