@@ -149,3 +149,36 @@ def test_streaming_top_queries_equal_batch(spark, small_dir):
     stream = sorted(map(tuple, streams.stream_top_queries_per_hour(spark, small_dir).collect()))
     batch = sorted(map(tuple, traffic.top_queries_per_hour(spark, small_dir).collect()))
     assert stream == batch and stream
+
+
+def test_hash_store_writes_absolute_totals_per_partition(spark, tmp_path):
+    import json
+
+    from visitlens.streaming.stores import HashStore
+
+    log = str(tmp_path / "hash.jsonl")
+
+    def factory():
+        # A stand-in for a Redis client: appends each HSET call to a local file.
+        class FileHash:
+            def hset(self, name, mapping):
+                with open(log, "a") as out:
+                    out.write(json.dumps({"name": name, "mapping": mapping}) + "\n")
+
+            def close(self):
+                pass
+
+        return FileHash()
+
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    _stage(spark, topic, "b0", BATCH0, 0, 1000)
+    _stage(spark, topic, "b1", BATCH1, 3, 2000)
+    store = HashStore(factory, "app::users::click", chunk=2)
+    await_all(sc.start_click_totals(_topic_stream(spark, topic), store, out + "/ck", out + "/rejects", DRAIN))
+    final = {}
+    with open(log) as f:
+        for line in f:
+            call = json.loads(line)
+            assert call["name"] == "app::users::click" and len(call["mapping"]) <= 2
+            final.update(call["mapping"])
+    assert final == {"a": 9, "b": 0, "A": 5}
