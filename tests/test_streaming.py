@@ -182,3 +182,13 @@ def test_hash_store_writes_absolute_totals_per_partition(spark, tmp_path):
             assert call["name"] == "app::users::click" and len(call["mapping"]) <= 2
             final.update(call["mapping"])
     assert final == {"a": 9, "b": 0, "A": 5}
+
+
+def test_store_upsert_sums_a_repeated_opening_uid(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    _stage(spark, topic, "b0", BATCH0, 0, 1000)
+    opening = spark.createDataFrame([("a", 100), ("a", 5), ("z", 4)], "uid string, clicks bigint")
+    store = ParquetKeyedStore(spark, out + "/store")
+    store.put(sc.opening_balances(opening), -1)
+    await_all([sc.start_store_upsert(_topic_stream(spark, topic), opening, store, out + "/ck", DRAIN)])
+    assert {r.uid: r.clicks for r in store.read().collect()} == {"a": 112, "b": 0, "z": 4}

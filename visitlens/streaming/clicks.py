@@ -75,6 +75,11 @@ def totals_from_deltas(deltas: DataFrame) -> DataFrame:
                                      F.count_distinct("batch_start").alias("n_batches"))
 
 
+def opening_balances(opening: DataFrame) -> DataFrame:
+    """One balance per uid: a store export that lists a uid twice has its balances summed."""
+    return opening.groupBy("uid").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+
+
 def start_store_upsert(messages: DataFrame, opening: DataFrame, store: ParquetKeyedStore,
                        checkpoint: str, trigger: str = LIVE,
                        conf: dict[str, str] | None = None) -> StreamingQuery:
@@ -86,7 +91,7 @@ def start_store_upsert(messages: DataFrame, opening: DataFrame, store: ParquetKe
     the opening store keep their balance.
     """
     sums = oc.click_totals(fc.accepted(_decoded(messages)))
-    balances = opening.select("uid", F.col("clicks").alias("opening"))
+    balances = opening_balances(opening).select("uid", F.col("clicks").alias("opening"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merged = batch.join(balances, "uid", "left").select(
