@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.text import raw_fields
+from visitlens.session import materialize
 
 PATH_HEADER = "id,follower,follower_id,followee,followee_id"
 PATH_COLUMNS = ["id", "follower", "follower_id", "followee", "followee_id"]
@@ -140,14 +141,18 @@ def follow_graph(lines: DataFrame) -> DataFrame:
 
 
 def nodes(edges: DataFrame) -> DataFrame:
-    """Distinct ids that are the source or target of an edge."""
-    return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    """Distinct ids that are the source or target of an edge (one pass over the edges)."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
 def degrees(edges: DataFrame) -> DataFrame:
-    """``id, followers, following`` for every node (distinct edges in and out)."""
-    both = edges.select(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")).union(
-        edges.select(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")))
+    """``id, followers, following`` for every node (distinct edges in and out).
+
+    Both ends of each edge come from one pass over the edges.
+    """
+    both = edges.select(F.inline(F.array(
+        F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+        F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")))))
     return both.groupBy("id").agg(F.sum("i").cast("bigint").alias("followers"),
                                   F.sum("o").cast("bigint").alias("following"))
 
@@ -302,15 +307,16 @@ def triangles(edges: DataFrame) -> DataFrame:
     the wedge enumeration is O(m^1.5) even around celebrity hubs. Each
     triangle is found once, at its lowest-ordered corner.
     """
-    u = undirected(edges)
-    deg = (u.select(F.col("a").alias("id")).union(u.select(F.col("b").alias("id")))
+    u = materialize(undirected(edges))
+    deg = (u.select(F.explode(F.array("a", "b")).alias("id"))
            .groupBy("id").agg(F.count(F.lit(1)).alias("d")))
     ua = u.join(deg.select(F.col("id").alias("a"), F.col("d").alias("da")), "a") \
           .join(deg.select(F.col("id").alias("b"), F.col("d").alias("db")), "b")
     a_first = F.struct("da", "a") < F.struct("db", "b")
-    oriented = ua.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
-                         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
-                         F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("dy"))
+    # Read three times below (two wedge sides and the closing links): saved once.
+    oriented = materialize(ua.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
+                                     F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
+                                     F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("dy")))
     o1 = oriented.select("x", F.col("y").alias("p"), F.col("dy").alias("dp"))
     o2 = oriented.select("x", F.col("y").alias("q"), F.col("dy").alias("dq"))
     wedges = o1.join(o2, "x").where(F.struct("dp", "p") < F.struct("dq", "q"))

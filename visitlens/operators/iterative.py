@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators.graph import nodes
-from visitlens.session import session_conf, shared_root
+from visitlens.session import materialize, session_conf, shared_root
 
 
 def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
@@ -25,10 +25,7 @@ def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder, computing it once (from cache)."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+    return materialize(df)
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,

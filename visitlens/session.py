@@ -103,3 +103,19 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the saved copy.
+
+    Used where a plan reads the same intermediate result several times:
+    later reads scan the saved copy instead of recomputing it, and a lost
+    executor does not reach back past it.
+    """
+    shared_root(df.sparkSession)
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
