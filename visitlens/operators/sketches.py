@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.session import materialize
+
 # Functions here run inside Python workers; ship them with the task so
 # executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,8 +63,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> Dat
     k = int(1.0 / error)
     summaries = df.select(column).mapInPandas(
         lambda it: _misra_gries(it, column, k), "item string, count bigint")
-    # At most k+1 rows per task; kept so the total and the result share one pass.
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est")).persist()
+    # At most k+1 rows per task; saved once so the total and the result share one pass.
+    merged = materialize(summaries.groupBy("item").agg(F.sum("count").alias("est")))
     total = merged.where(F.col("item").isNull()).first()
     n = int(total["est"]) if total is not None and total["est"] is not None else 0
     return (merged.where(F.col("item").isNotNull() & (F.col("est") >= (share - error) * n))
