@@ -192,3 +192,25 @@ def test_store_upsert_sums_a_repeated_opening_uid(spark, tmp_path):
     store.put(sc.opening_balances(opening), -1)
     await_all([sc.start_store_upsert(_topic_stream(spark, topic), opening, store, out + "/ck", DRAIN)])
     assert {r.uid: r.clicks for r in store.read().collect()} == {"a": 112, "b": 0, "z": 4}
+
+
+def test_session_gap_boundaries(spark, table_dir):
+    # Invented on-time clicks: gaps of exactly five minutes continue a session,
+    # five minutes and one millisecond start a new one.
+    start = int(T0.timestamp() * 1000)
+    events = [("u", start), ("u", start + 300_000), ("u", start + 600_001), ("v", start + 60_000)]
+    rows = [(i, "user_click", 0, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc), None,
+             f'{{"uid":"{uid}","event_time":{ms},"click_count":2}}') for i, (uid, ms) in enumerate(events)]
+    d = table_dir(click_messages=(rows, MESSAGE_SCHEMA))
+    got = sorted((r.uid, r.session_start, r.session_end, r.messages, r.clicks)
+                 for r in streams.stream_click_sessions(spark, d).collect())
+
+    def ts(ms):
+        return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+    want = [("u", ts(start), ts(start + 600_000), 2, 4),
+            ("u", ts(start + 600_001), ts(start + 900_001), 1, 2),
+            ("v", ts(start + 60_000), ts(start + 360_000), 1, 2)]
+    norm = [(u, a.replace(tzinfo=None) if a.tzinfo else a, b.replace(tzinfo=None) if b.tzinfo else b, m, c)
+            for u, a, b, m, c in got]
+    assert norm == want

@@ -133,9 +133,8 @@ def clicks_per_minute_result(spark: SparkSession, sink: str, checkpoint: str) ->
 
 
 # Session gap: a session continues while the next click is at most five
-# minutes after the previous one. Spark merges session windows that overlap,
-# i.e. a gap strictly below the window length, hence one extra millisecond.
-SESSION_GAP = "300001 milliseconds"
+# minutes after the previous one (Spark merges session windows that touch).
+SESSION_GAP = "5 minutes"
 
 
 def start_click_sessions(messages: DataFrame, sink: str, checkpoint: str,
@@ -160,8 +159,7 @@ def click_sessions_result(spark: SparkSession, sink: str, checkpoint: str) -> Da
                           F.col("value.session_window.end").alias("session_end"),
                           F.col("value.count").cast("bigint").alias("messages"),
                           F.col("value.sum").cast("bigint").alias("clicks"))
-    both = closed.unionByName(open_rows)
-    return both.withColumn("session_end", F.col("session_end") - F.expr("INTERVAL 1 MILLISECOND"))
+    return closed.unionByName(open_rows)
 
 
 def start_hourly_users_approx(messages: DataFrame, sink: str, checkpoint: str,
