@@ -12,17 +12,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.operators.components import component_labels
 from visitlens.operators.graph import nodes
 from visitlens.session import materialize, session_conf, shared_root
 
 
-def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if round_no % every == 0:
-        return _checkpoint(df)
-    return df
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder, computing it once (from cache)."""
     return materialize(df)
@@ -89,44 +83,8 @@ def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, tol: float,
     return x.select("id", (F.col("x") / F.lit(total)).cast("double").alias("rank"))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 5,
-                         max_rounds: int = 10_000, partitions: int | None = None) -> DataFrame:
-    """Weakly connected components; see :func:`_components`. Rounds use ``partitions`` partitions."""
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with session_conf(spark, {"spark.sql.shuffle.partitions": str(parts)}):
-        return _checkpoint(_components(spark, edges, checkpoint_every, max_rounds, parts))
-
-
-def _components(spark: SparkSession, edges: DataFrame, checkpoint_every: int, max_rounds: int,
-                parts: int) -> DataFrame:
-    """Weakly connected components labelled by their smallest id (by code point).
-
-    Min-label propagation that only sends messages from ids whose label
-    changed in the previous round, so late rounds touch only the frontier.
-    Returns ``id, component, size``.
-    """
-    shared_root(spark)
-    links = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .distinct().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
-    labels = nodes(edges).select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
-    labels = _checkpoint(labels.repartition(parts, "id"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        active = labels.where("changed").select(F.col("id").alias("src"), "label")
-        msgs = (links.join(active, "src").groupBy(F.col("dst").alias("id"))
-                .agg(F.min("label").alias("m")))
-        new = labels.join(msgs, "id", "left").select(
-            "id", F.least("label", F.coalesce("m", "label")).alias("label"),
-            (F.coalesce(F.col("m") < F.col("label"), F.lit(False))).alias("changed"))
-        new = _cut(new, round_no, checkpoint_every)
-        moved = new.where("changed").count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new
-        if moved == 0:
-            break
-    links.unpersist()
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
-    return labels.select("id", F.col("label").alias("component")).join(sizes, "component").select(
-        "id", "component", "size")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Weakly connected components labelled by their smallest id: ``id, component, size``."""
+    labels = materialize(component_labels(edges))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("id", "component", "size")

@@ -387,7 +387,7 @@ def follow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected components, labelled by the smallest id, with their sizes."""
     edges = _graph(spark, data_dir, reused=True)
-    return iterative.connected_components(spark, edges, partitions=partitions_for(edges))
+    return iterative.connected_components(edges)
 
 
 def follow_link_prediction(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
