@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +35,8 @@ def plain_lower(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     ascii_only = F.char_length(text) == F.octet_length(text)
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
+def given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once although ``body`` may use it for every element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
