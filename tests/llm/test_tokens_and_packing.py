@@ -20,17 +20,24 @@ ODD = [None, "", " ", "a  b", "Don't  stop!\n\n  now ", "x\n y\n  z\t\t\tw \n",
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_counts_equal_whole_texts(spark, monkeypatch, name):
+def test_counts_equal_whole_texts(spark, name):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(ODD)], "doc_id long, text string, n_tokens int")
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, tokenizer_file(name)).collect()}
     for k, t in enumerate(ODD):
         assert got[k] == (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)), repr(t)
-        pieces = tokens.pieces_of(tokenizer_file(name), len)
+        pieces = tokens.piece_lengths(tokenizer_file(name))
         assert sum(sum(pieces(p)) for p in tokens.portions(t or "", 7)) == got[k][1]
     assert count_tokens(docs.where("doc_id < 0"), tokenizer_file(name)).count() == 0
 
 
+def test_byte_encoder_equals_the_library():
+    name = "byte_bpe_50k.json"
+    library, encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), tokens.byte_encoder(tokenizer_file(name))
+    for t in filter(None, ODD):
+        assert encode(t).tolist() == library.encode(t, add_special_tokens=False).ids, repr(t)
+
+
 def test_sequence_ends():
     assert sequence_ends(0) == []
     assert sequence_ends(1024) == [1024]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.tables import stored
-from visitlens.llm.tokens import pieces_of, portions, tokenizer_file
+from visitlens.llm.tokens import byte_encoder, portions, tokenizer_file
 from visitlens.sources.tables import read_table
 
 WINDOW = 1024
@@ -28,11 +28,6 @@ QUERY_TERMS = 32  # terms of a seed with the highest weights, by which neighbour
 K1, B = 1.2, 0.75
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    """Token ids as little-endian 32-bit numbers."""
-    return np.array(ids, "<u4").tobytes()
-
-
 def encoded(docs: DataFrame, definition: str, text: str, key: str, end: int) -> DataFrame:
     """``key, place, ids``: the ids of each text and then ``end``, as bytes of 16-bit numbers if they fit.
 
@@ -44,22 +39,20 @@ def encoded(docs: DataFrame, definition: str, text: str, key: str, end: int) ->
     size = _id_limit(definition)
     width = _width(size)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = pieces_of(shared.value, id_bytes)
+    def all_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = byte_encoder(shared.value)
         ranks = np.stack([np.random.default_rng(k).permutation(max(size, end + 1)) for k in range(4)])
-        last = id_bytes([end])
         for batch in batches:
             places, ids = [], []
             for t in batch.column(1):
-                found = b"".join(x for p in portions(t.as_py() or "") for x in look_up(p)) + last
-                values = np.frombuffer(found, "<u4")
-                low = ranks[:, np.unique(values)].min(axis=1)
+                values = np.concatenate([*map(encode, portions(t.as_py() or "")), [end]]).astype(width)
+                low = ranks[:, values].min(axis=1)
                 places.append(int(sum(int(min(v, 0x7FFF)) << 48 - 16 * k for k, v in enumerate(low))))
-                ids.append(values.astype(width).tobytes())
+                ids.append(values.tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.int64()), pa.array(ids, pa.binary())],
                                              ["key", "place", "ids"])
 
-    return docs.select(F.col(key), F.col(text)).mapInArrow(encode, f"key {kind}, place long, ids binary")
+    return docs.select(F.col(key), F.col(text)).mapInArrow(all_ids, f"key {kind}, place long, ids binary")
 
 
 def _id_limit(definition: str) -> int:
