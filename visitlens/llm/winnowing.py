@@ -90,7 +90,8 @@ def edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     edited_fingerprint, near_edited, near_next``.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("marks", marks(F.col("text"))), "doc_id", partitions_for(docs, 8 << 20))
+    parts = max(partitions_for(docs, 8 << 20), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pairs = with_next(docs.withColumn("marks", marks(F.col("text"))), "doc_id", parts)
     size = F.char_length("own.text")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.left("own.text", size - third), F.left("next.text", third))
