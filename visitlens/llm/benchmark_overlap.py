@@ -61,19 +61,20 @@ def intersected(postings: DataFrame, rarest: DataFrame, slop: int = SLOP) -> Dat
 
     ``postings(term, row, at)`` is the index. A list's positions are shifted
     by the term's place in the phrase, so equal ones mean the exact phrase.
+    Only the rarest term's list is read as a whole; in the longer lists only
+    the places where the phrase can still be are looked up.
     """
-    def shifted(rank: int) -> DataFrame:
-        chosen = rarest.where(F.col("rank") == rank).select("phrase", "term", "shift")
-        return postings.join(chosen, "term").select("row", "phrase", (F.col("at") - F.col("shift")).alias("start"))
-
-    span = slop + 1
-    met = shifted(1).select("*", F.lit(0).alias("apart"))
+    chosen = lambda rank: rarest.where(F.col("rank") == rank).select("phrase", "term", "shift")
+    met = postings.join(chosen(1), "term").select("row", "phrase", (F.col("at") - F.col("shift")).alias("start"),
+                                                  F.lit(0).alias("apart"))
+    listed = postings.withColumn("part", F.floor(F.col("at") / (slop + 1)))
     for rank in range(2, LISTS + 1):
-        own = F.floor(F.col("start") / span)
-        nearby = shifted(rank).select("row", "phrase", F.col("start").alias("other"),
-                                      F.explode(F.array(own - 1, own, own + 1)).alias("part"))
-        gap = F.abs(F.col("start") - F.col("other"))
-        met = (met.withColumn("part", own).join(nearby, ["row", "phrase", "part"]).where(gap <= slop)
+        due = F.col("start") + F.col("shift")
+        near = F.floor(due / (slop + 1))
+        sought = met.join(chosen(rank), "phrase").select("row", "phrase", "start", "apart", "term", due.alias("due"),
+                                                         F.explode(F.array(near - 1, near, near + 1)).alias("part"))
+        gap = F.abs(F.col("at") - F.col("due"))
+        met = (sought.join(listed, ["row", "term", "part"]).where(gap <= slop)
                .groupBy("row", "phrase", "start").agg(F.min(F.greatest("apart", gap)).alias("apart")))
     return met
 
