@@ -9,9 +9,11 @@ their own: no task compares more than two chunks at once, and no pair is lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,24 @@ def _masks(radius: int, blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def first_choice(a: np.ndarray, b: np.ndarray, radius: int, blocks: int) -> np.ndarray:
+    """The first choice of blocks on which each two fingerprints agree: the one under which to treat the pair."""
+    masks = np.array(_masks(radius, blocks), np.int64).view(np.uint64)
+    return ((a ^ b)[:, None] & masks == 0).argmax(axis=1)
+
+
+def merged(lists: pa.ListArray, size: int = CHUNK) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The values of some lists at a time, about ``size`` of them, and the number of the list that each is from."""
+    flat, ends, first = lists.flatten(), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)), 0
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    for k, end in enumerate(ends):
+        if end - first >= size or k == len(ends) - 1:
+            yield flat.slice(first, end - first), owner[first:end]
+            first = end
+
+
 def cells(items: DataFrame, radius: int, blocks: int, chunk: int = CHUNK) -> DataFrame:
-    """``items`` (with a column ``print``) dealt out to cells: their columns and ``cell``.
+    """``items`` (with a column ``print``) dealt out to cells: their columns, ``choice`` (of blocks) and ``cell``.
 
     Every two items within ``radius`` bits share at least one cell. Items
     that agree with no other on enough blocks are in none. ``items`` should
@@ -35,13 +53,13 @@ def cells(items: DataFrame, radius: int, blocks: int, chunk: int = CHUNK) -> Dat
     names = items.columns
     value = F.array(*[F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(m)))
                       for k, m in enumerate(_masks(radius, blocks))])
-    listed = items.select("*", F.explode(value).alias("value"))
+    listed = items.select("*", F.posexplode(value).alias("choice", "value"))
     crowds = listed.groupBy("value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     chunks = F.ceil(F.col("size") / chunk).cast("int")
     dealt = listed.join(crowds, "value").select(
-        *names, "value", F.pmod(F.xxhash64(F.lit("chunk"), *names), chunks).cast("int").alias("own"),
+        *names, "choice", "value", F.pmod(F.xxhash64(F.lit("chunk"), *names), chunks).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
-    return dealt.select(*names, F.struct("value", F.least("own", "other").alias("low"),
+    return dealt.select(*names, "choice", F.struct("value", F.least("own", "other").alias("low"),
                                          F.greatest("own", "other").alias("high")).alias("cell"))
 
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.hamming import CHUNK, cells, close_pairs, roots
+from visitlens.llm.hamming import cells, close_pairs, merged, roots
 from visitlens.llm.tables import numbered, stored
 from visitlens.operators.components import component_labels
 from visitlens.sources.tables import read_table
@@ -70,13 +70,8 @@ def close_links(prints: DataFrame, radius: int, blocks: int | None = None) -> Da
             return pa.RecordBatch.from_arrays([pa.array(values[child]), pa.array(values[root[child]])], ["src", "dst"])
 
         for batch in batches:
-            lists = batch.column(0)
-            flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy())
-            start = 0
-            for k, end in enumerate(ends):  # small cells are compared together
-                if end - start >= CHUNK or k == len(ends) - 1:
-                    yield linked(np.unique(flat[start:end]))
-                    start = end
+            for values, _ in merged(batch.column(0)):  # small cells are compared together
+                yield linked(np.unique(values.to_numpy()))
 
     return met.select("prints").mapInArrow(link, "src long, dst long")
 

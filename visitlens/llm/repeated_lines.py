@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.hamming import cells, close_pairs
+from visitlens.llm.hamming import cells, close_pairs, first_choice, merged
 from visitlens.llm.tables import numbered, stored
 from visitlens.operators.components import component_labels
 from visitlens.sources.tables import read_table
@@ -53,7 +53,7 @@ def line_prints(text: str) -> list[tuple[int, int, int, int]]:
     sizes = np.array([len(w) for _, w in found])
     values = np.array([_hashes[x] for _, w in found for x in w], ">u8")
     bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int64)
+    ones = np.add.reduceat(bits.astype(np.float32), np.cumsum(sizes) - sizes, axis=0)
     prints = np.packbits(2 * ones > sizes[:, None], axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64)
     signed = [xxhash.xxh64_intdigest(" ".join(w).encode("utf-8", "surrogatepass")) for _, w in found]
     keys = np.array(signed, np.uint64).view(np.int64)
@@ -79,43 +79,64 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def _shared_start(a: str, b: str) -> int:
+    """How many characters two texts have in common at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
 def _similar(a: str, b: str, least: float) -> bool:
-    longest = max(len(a), len(b))
-    return abs(len(a) - len(b)) <= (1 - least) * longest and edit_distance(a, b) <= (1 - least) * longest + 1e-9
+    most = (1 - least) * max(len(a), len(b)) + 1e-9
+    if abs(len(a) - len(b)) > most:
+        return False
+    start = _shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _shared_start(a[::-1], b[::-1])
+    return edit_distance(a[:len(a) - end], b[:len(b) - end]) <= most
 
 
 def close_lines(lines: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """``cell, key, print``: the ``lines(key, print)`` within ``radius`` bits of another, by the cells they meet in."""
+    """``cell, choice, key, print``: the ``lines(key, print)`` within ``radius`` bits of another.
+
+    Each close pair is in the cells of one choice of blocks only.
+    """
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, keys, prints = [], [], []
-            for n, members in enumerate(batch.column(1)):
-                members = members.values
-                own = members.field("print").to_numpy().view(np.uint64)
-                near = np.unique(np.concatenate(close_pairs(own, radius)))
-                cell += [n] * len(near)
-                keys.append(members.field("key").to_numpy()[near])
-                prints.append(own.view(np.int64)[near])
-            if cell:
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(cell)), pa.array(np.concatenate(keys)),
-                                                  pa.array(np.concatenate(prints))], ["cell", "key", "print"])
+            for members, owner in merged(batch.column(2)):
+                keys, prints = members.field("key"), members.field("print").to_numpy().view(np.uint64)
+                i, j = close_pairs(prints, radius)
+                choice = batch.column(1).to_numpy()[owner]
+                own = (owner[i] == owner[j]) & (choice[i] == first_choice(prints[i], prints[j], radius, blocks))
+                near = pa.array(np.unique(np.concatenate([i[own], j[own]])))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner).take(near)), pa.array(choice).take(near),
+                                                  keys.take(near), members.field("print").take(near)],
+                                                 ["cell", "choice", "key", "print"])
 
     met = cells(lines.select("key", "print"), radius, blocks, CELL)
-    listed = met.groupBy("cell").agg(F.collect_list(F.struct("key", "print")).alias("members"))
-    return listed.select(F.xxhash64("cell").alias("cell"), "members").mapInArrow(partners, "cell long, key long, print long")
+    listed = met.groupBy("choice", "cell").agg(F.collect_list(F.struct("key", "print")).alias("members"))
+    return listed.select(F.xxhash64("cell").alias("cell"), "choice", "members").mapInArrow(
+        partners, "cell long, choice int, key long, print long")
 
 
-def similar_links(close: DataFrame, texts: DataFrame, radius: int, similarity: float) -> DataFrame:
+def similar_links(close: DataFrame, texts: DataFrame, radius: int, blocks: int, similarity: float) -> DataFrame:
     """``src, dst``: links that connect all ``close`` lines whose ``texts(key, text)`` are similar.
 
-    Within a cell a pair is confirmed by edit distance only while its lines
-    aren't connected yet, so a large group of variants needs about one
-    comparison for each member.
+    A pair is confirmed by edit distance only while its lines aren't connected
+    yet, so a large group of variants needs about one comparison for each
+    member.
     """
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch.column(0).to_pylist():
-                root = list(range(len(members)))
+            for members, owner in merged(batch.column(1)):
+                keys, texts, prints = (members.field(k) for k in ("key", "text", "print"))
+                keys, prints = keys.to_pylist(), prints.to_numpy().view(np.uint64)
+                i, j = close_pairs(prints, radius)
+                choice = batch.column(0).to_numpy()[owner]
+                own = (owner[i] == owner[j]) & (choice[i] == first_choice(prints[i], prints[j], radius, blocks))
+                root = {k: k for k in keys}
 
                 def top(k: int) -> int:
                     while root[k] != k:
@@ -123,16 +144,16 @@ def similar_links(close: DataFrame, texts: DataFrame, radius: int, similarity: f
                     return k
 
                 links = []
-                prints = np.array([m["print"] for m in members], np.int64).view(np.uint64)
-                for i, j in zip(*(x.tolist() for x in close_pairs(prints, radius))):
-                    if (a := top(i)) != (b := top(j)) and _similar(members[i]["text"], members[j]["text"], similarity):
+                for x, y in zip(i[own].tolist(), j[own].tolist()):
+                    a, b = top(keys[x]), top(keys[y])
+                    if a != b and _similar(texts[x].as_py(), texts[y].as_py(), similarity):
                         root[max(a, b)] = min(a, b)
-                        links.append((members[i]["key"], members[j]["key"]))
+                        links.append((keys[x], keys[y]))
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["src", "dst"])
 
-    return (close.join(texts, "key").groupBy("cell")
-            .agg(F.collect_list(F.struct("key", "print", "text")).alias("members")).select("members")
+    return (close.join(texts, "key").groupBy("choice", "cell")
+            .agg(F.collect_list(F.struct("key", "print", "text")).alias("members")).select("choice", "members")
             .mapInArrow(confirm, "src long, dst long"))
 
 
@@ -166,7 +187,7 @@ def repeated_lines(rows: DataFrame, text: str, key: str, radius: int = 3, blocks
     form = F.udf(normal_form, "string", useArrow=True)
     texts = source.select("row", "text").join(wanted, "row").select(
         "key", form(F.get(F.split("text", "\n", -1), F.col("line"))).alias("text"))
-    links = stored(similar_links(close, texts, radius, similarity), "similar-lines")
+    links = stored(similar_links(close, texts, radius, blocks, similarity), "similar-lines")
     groups = component_labels(links).withColumnRenamed("id", "key")
     grouped = stored(distinct.join(groups, "key"), "grouped-lines")
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
