@@ -19,13 +19,10 @@ from visitlens.llm.tables import stored
 from visitlens.llm.tokens import tokenizer_file
 from visitlens.sources.tables import read_table
 
-LEAST_SCORE = 0.35  # below this probability a text is in none of the known languages
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those whose best language is barely likelier than the others."""
-    found = identify(docs, learn(docs))
-    return found.where((F.col("language") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
+    """Drop documents in no language at all: NULL texts and those without a letter."""
+    return identify(docs, learn(docs)).where(F.col("language") != UNKNOWN).select("doc.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
