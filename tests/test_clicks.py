@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from visitlens.functions.clicks import decode_messages
+from visitlens.functions.text import fields
+from visitlens.operators.graph import csv_paths
 from visitlens.plans import clicks
 
 MESSAGES = "offset bigint, topic string, partition int, timestamp timestamp, key string, value string"
@@ -67,3 +72,26 @@ def test_publish_round_trip(spark, table_dir):
     got = sorted((tuple(r) for r in clicks.publish_clicks(spark, d).collect()), key=repr)
     ms = int(T0.timestamp() * 1000)
     assert got == sorted([("Ab ", ms, " iOS", 3), (None, ms + 1999, None, None), ("Ab ", ms, " iOS", 3)], key=repr)
+
+
+def test_only_one_json_object_and_exact_truncation(spark):
+    """Messages made up for the test: text after the object, long fractions, clocks in nanoseconds."""
+    values = ['{"uid":"a","click_count":1} junk', '{"uid":"a","click_count":1}}', ' {"uid":"a","click_count":1}\n',
+              '{"uid":"a","click_count":3.99999999999}', '{"uid":"a","click_count":"3.9999999999999999999999"}',
+              '{"uid":"a","click_count":-2.9}', '{"uid":"a","click_count":1,"event_time":1700000000000000000}', '[1]', '']
+    messages = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "offset long, value string")
+    got = {r.offset: (r.reason, r.click_count, r.event_time) for r in decode_messages(messages, keep=("offset",)).collect()}
+    assert [got[k][0] for k in (0, 1, 7, 8)] == ["bad_json"] * 4
+    assert [got[k][:2] for k in range(2, 7)] == [(None, 1), (None, 3), (None, 3), (None, -2), (None, 1)]
+    assert got[6][2] is None
+
+
+def test_csv_quotes_backslashes_and_carriage_returns(spark):
+    """Lines made up for the test."""
+    lines = spark.createDataFrame(enumerate(['1,"a\\",2,c,3', '1,a"b,2,c"d,3', '1,"a ""b""",2,c,3', '1,"a,b",2,c', '1,a,2,c,3,4']),
+                                  "line_id long, value string")
+    got = {r.line_id: r for r in csv_paths(lines).collect()}
+    assert [got[k].broken is None for k in range(5)] == [True, True, True, False, False]
+    assert (got[0].follower, got[1].follower, got[1].followee, got[2].follower) == ("a\\", 'a"b', 'c"d', 'a "b"')
+    log = spark.createDataFrame([("t\tu\tq\t1\tx\t\r",), ("t\t\t",)], "value string").select(F.size(fields("value"))).collect()
+    assert [r[0] for r in log] == [6, 1]

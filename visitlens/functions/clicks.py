@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 # Variant type names of JSON numbers, as schema_of_variant reports them.
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+# Epoch milliseconds of the years 1 to 9999; other event times (a clock in
+# nanoseconds, say) count as missing, so that none can stop a job.
+TIMESTAMP_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+# Stands after the message in an array, to tell whether anything follows the JSON value.
+_END = "~end~"
+
 REJECT_REASONS = ("null_value", "bad_json", "no_uid", "no_count", "bad_count")
 
 
@@ -32,10 +39,10 @@ def _fields_of(v: Column, value: Column) -> Column:
     cnt_t = _type_of(v, "$.click_count")
     et_t = _type_of(v, "$.event_time")
     os_t = _type_of(v, "$.os_type")
-    number = F.try_variant_get(v, "$.click_count", "decimal(38,10)")
+    number = F.try_variant_get(v, "$.click_count", "decimal(38,18)")
     from_number = F.when(cnt_t.rlike(_NUMERIC_TYPE), _whole(number))
-    from_text = F.when(cnt_t == "STRING", _whole(F.try_variant_get(v, "$.click_count", "string")
-                                                 .try_cast("decimal(38,10)")))
+    from_text = F.when(cnt_t == "STRING", _whole(F.regexp_replace(
+        F.try_variant_get(v, "$.click_count", "string"), r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")))
     count = F.coalesce(from_number, from_text)
     reason = (F.when(value.isNull(), "null_value")
               .when(v.isNull() | ~kind.startswith("OBJECT"), "bad_json")
@@ -43,7 +50,8 @@ def _fields_of(v: Column, value: Column) -> Column:
               .when(cnt_t.isNull() | (cnt_t == "VOID"), "no_count")
               .when(count.isNull(), "bad_count"))
     event_time = F.when(et_t.rlike(_NUMERIC_TYPE),
-                        _whole(F.try_variant_get(v, "$.event_time", "decimal(38,10)")))
+                        _whole(F.try_variant_get(v, "$.event_time", "decimal(38,18)")))
+    event_time = F.when(event_time.between(*TIMESTAMP_MILLIS), event_time)
     os_type = F.when(os_t == "STRING", F.try_variant_get(v, "$.os_type", "string"))
     return F.struct(F.try_variant_get(v, "$.uid", "string").alias("uid"), count.alias("click_count"),
                     event_time.alias("event_time"), os_type.alias("os_type"), reason.alias("reason"))
@@ -55,17 +63,10 @@ def _decoded_array(value: Column) -> Column:
     The JSON is parsed once and bound to a lambda variable, so each field
     check reads the parsed value instead of parsing again.
     """
-    return F.transform(F.array(F.try_parse_json(value)), lambda v: _fields_of(v, value))
-
-
-def decoded_columns(value: Column) -> dict[str, Column]:
-    """Column expressions for ``uid, click_count, event_time, os_type, reason`` of ``value``.
-
-    ``reason`` is NULL for an accepted message and otherwise the first
-    failing check: null_value, bad_json, no_uid, no_count, bad_count.
-    """
-    d = _decoded_array(value)[0]
-    return {name: d[name] for name in ("uid", "click_count", "event_time", "os_type", "reason")}
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]'))))
+    alone = F.transform(pair, lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == _END,
+                                               F.variant_get(p, "$[0]", "variant")))
+    return F.transform(alone, lambda v: _fields_of(v, value))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset", "topic", "timestamp")) -> DataFrame:

@@ -26,7 +26,7 @@ def fields(col: Column | str, sep: str = TAB) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     quoted = "\\" + sep if sep in ".[]{}()*+?^$|\\" else sep
-    return F.split(F.regexp_replace(c, f"{quoted}+$", ""), quoted)
+    return F.split(F.regexp_replace(c, f"{quoted}+\\z", ""), quoted)
 
 
 def raw_fields(col: Column | str, sep: str = ",") -> Column:
@@ -52,7 +52,7 @@ def valid_hh_mm(text: Column) -> Column:
 
 def valid_hh_mm_ss(text: Column) -> Column:
     """True when ``text`` is exactly a valid ``HH:mm:ss`` time of day."""
-    return text.rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    return text.rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z")
 
 
 def seconds_of_day(hh_mm_ss: Column) -> Column:
@@ -64,7 +64,7 @@ def seconds_of_day(hh_mm_ss: Column) -> Column:
 
 def strip_brackets(text: Column) -> Column:
     """Remove one leading ``[`` and one trailing ``]`` when present."""
-    return F.regexp_replace(F.regexp_replace(text, r"^\[", ""), r"\]$", "")
+    return F.regexp_replace(F.regexp_replace(text, r"^\[", ""), r"\]\z", "")
 
 
 def _normalize_one(text):

@@ -83,15 +83,15 @@ def user_rejects(users: DataFrame) -> DataFrame:
 def csv_paths(lines: DataFrame) -> DataFrame:
     """Parse path lines as CSV records (double quotes may enclose commas).
 
-    Header lines (equal to the export header) are dropped. ``n_fields``
-    counts CSV fields: commas outside quoted sections, plus one. Empty
-    fields read as NULL.
+    Header lines (equal to the export header) are dropped. A doubled quote
+    stands for a quote; backslashes are ordinary characters. ``broken`` holds
+    the line if it hasn't exactly five fields, else NULL. Empty fields read
+    as NULL.
     """
     body = lines.where(F.col("value") != PATH_HEADER)
-    unquoted = F.regexp_replace("value", '"[^"]*"', "")
-    rec = F.from_csv("value", PATH_SCHEMA)
-    return body.select("line_id", "value", (F.size(F.split(unquoted, ",", -1))).alias("n_fields"),
-                       rec.alias("r")).select("line_id", "value", "n_fields", "r.*")
+    rec = F.from_csv("value", f"{PATH_SCHEMA}, broken string",
+                     {"escape": '"', "columnNameOfCorruptRecord": "broken"})
+    return body.select("line_id", "value", rec.alias("r")).select("line_id", "value", "r.*")
 
 
 def with_user_names(paths: DataFrame, users: DataFrame) -> DataFrame:

@@ -77,6 +77,8 @@ def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, tol: float,
         prev.unpersist()
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still moved by {delta} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     weighted.unpersist()
     ids.unpersist()

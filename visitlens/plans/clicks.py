@@ -311,17 +311,20 @@ def click_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     live = accepted.where(F.col("event_time").isNotNull()).select(
         "uid", F.col("event_time").alias("ms"), F.col("click_count").alias("c"))
     # The forecast hour follows the last arrival hour: one scalar for the Spark driver.
-    last = accepted.agg(F.max(F.floor(F.unix_millis("timestamp") / 3_600_000))).first()[0]
+    arrival = F.floor(F.unix_millis("timestamp") / 3_600_000)
+    first, last = accepted.agg(F.min(arrival), F.max(arrival)).first()
     if last is None:
         return spark.createDataFrame([], "uid string, hour_start timestamp, forecast_clicks double")
+    earliest = hist.agg(F.min(F.floor(F.col("ms") / 3_600_000))).first()[0]
+    first = min(first, last if earliest is None else earliest)
     hourly = hist.unionByName(live).groupBy("uid", F.floor(F.col("ms") / 3_600_000).alias("h")).agg(
         F.sum("c").alias("clicks"))
     next_hod = (last + 1) % 24
     per_user = hourly.groupBy("uid").agg(
-        F.sum(F.when(F.col("h") % 24 == next_hod, F.col("clicks"))).alias("same_hod_clicks"),
-        F.sum(F.when((F.col("h") > last - 24) & (F.col("h") <= last), F.col("clicks"))).alias("recent_clicks"),
-        F.min("h").alias("first_h"))
-    days = F.greatest(F.floor((F.lit(last + 1) - F.col("first_h")) / 24), F.lit(1))
+        F.sum(F.when((F.col("h") % 24 == next_hod) & F.col("h").between(first, last), F.col("clicks"))).alias("same_hod_clicks"),
+        F.sum(F.when((F.col("h") > last - 24) & (F.col("h") <= last), F.col("clicks"))).alias("recent_clicks"))
+    # How often the forecast's hour of day lies between the first and the last observed hour.
+    days = max(1, sum(1 for h in range(last + 1 - 24, first - 1, -24)))
     hod_mean = F.coalesce(F.col("same_hod_clicks"), F.lit(0)) / days
     recent_mean = F.coalesce(F.col("recent_clicks"), F.lit(0)) / 24.0
     return per_user.select(

@@ -142,7 +142,7 @@ def follow_paths_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "follow_paths_load")
     rec = g.csv_paths(read_table(spark, data_dir, "follow_lines"))
-    ok = (F.col("n_fields") == 5)
+    ok = F.col("broken").isNull()
     for c in ("id", "follower_id", "followee_id"):
         ok = ok & F.col(c).isNotNull() & (F.length(c) > 0)
     rec = rec.withColumn("ok", ok)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.text import (fields, normalized_query, seconds_of_day,
                                       terms, url_host, valid_hh_mm, valid_hh_mm_ss)
 from visitlens.operators import sketches, traffic
-from visitlens.session import run_folder
+from visitlens.session import materialize, run_folder
 from visitlens.sources.tables import (format_lines, read_table, write_table,
                                       write_text_lines)
 
@@ -405,7 +405,9 @@ def user_activity_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed:
     profile = counts.select("uid", total.alias("lines"),
                             F.array(*[(F.col(h) / total).cast("double") for h in hours]).alias("shares"))
     peak = F.array_position("shares", F.array_max("shares")) - 1
-    profile = profile.withColumn("features", array_to_vector("shares")).persist()
+    profile = materialize(profile.withColumn("features", array_to_vector("shares")))
+    if profile.isEmpty():
+        return profile.select("uid", F.lit(0).alias("cluster"), "lines", F.lit("").alias("peak_hour"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profile)
     out = model.transform(profile).select(
         "uid", F.col("cluster").cast("int"), F.col("lines").cast("bigint"),
