@@ -9,7 +9,10 @@ the whole corpus stays.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.hamming import cells, close_pairs, first_choice, merged
-from visitlens.llm.tables import numbered, stored
+from visitlens.llm.tables import given, numbered, stored
 from visitlens.operators.components import component_labels
 from visitlens.sources.tables import read_table
 
 CELL = 256  # lines of one cell chunk; their texts are in memory together
-CACHED = 500_000  # words whose hashes a Python worker remembers
+PORTION = 1 << 18  # characters whose words are hashed at once
+BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be taken back modulo 2 ** 64
 
-
-class _Hashes(dict):
-    """Hashes of words, each computed once."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
-
-
-_hashes = _Hashes()
 _words = re.compile(r"[^\W_]+").findall
 
 
@@ -45,19 +37,71 @@ def normal_form(line: str) -> str:
     return " ".join(_words(line.lower()))
 
 
-def line_prints(text: str) -> list[tuple[int, int, int, int]]:
-    """``(line number, hash of the normal form, SimHash of its words, words)`` of each line that has words."""
-    found = [(k, w) for k, line in enumerate(text.lower().split("\n")) if (w := _words(line))]
-    if not found:
-        return []
-    sizes = np.array([len(w) for _, w in found])
-    values = np.array([_hashes[x] for _, w in found for x in w], ">u8")
-    bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits.astype(np.float32), np.cumsum(sizes) - sizes, axis=0)
-    prints = np.packbits(2 * ones > sizes[:, None], axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64)
-    signed = [xxhash.xxh64_intdigest(" ".join(w).encode("utf-8", "surrogatepass")) for _, w in found]
-    keys = np.array(signed, np.uint64).view(np.int64)
-    return list(zip((k for k, _ in found), keys.tolist(), prints.tolist(), sizes.tolist()))
+@cache
+def _in_words() -> np.ndarray:
+    """For each code point whether it can be part of a word."""
+    table = np.zeros(sys.maxunicode + 1, bool)
+    table[_codes("".join(_words("".join(map(chr, range(len(table)))))))] = True
+    return table
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word: its part of one running sum over all characters, moved back to position 0 and mixed."""
+    powers = np.cumprod(np.full(len(codes), BASE, np.uint64))
+    inverse = np.cumprod(np.full(len(codes), pow(BASE, -1, 1 << 64), np.uint64))
+    sums = np.cumsum(codes * powers)
+    values = (sums[ends] - codes[ends] * powers[ends] - sums[starts] + codes[starts] * powers[starts]) * inverse[starts]
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        values = (values ^ values >> np.uint64(33)) * np.uint64(factor)
+    return values ^ values >> np.uint64(33)
+
+
+def line_prints(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each line that has words: its number, hash of the normal form, SimHash of its words, and number of words."""
+    codes = _codes(text.lower() + "\n")
+    inside = _in_words()[codes]
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return (np.zeros(0, np.int64),) * 4
+    line = np.searchsorted(np.flatnonzero(codes == 10), starts)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    sizes = np.diff(first, append=len(line))
+
+    bits = np.unpackbits(_word_hashes(codes, starts, ends).view(np.uint8).reshape(-1, 8), axis=1)
+    runs = np.union1d(first, np.arange(0, len(line), 255))  # a byte can count the bits of 255 words
+    counts = np.add.reduceat(bits.view(np.uint64), runs, axis=0).view(np.uint8)
+    ones = np.add.reduceat(counts, np.searchsorted(runs, first), axis=0, dtype=np.int64)
+    prints = np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).ravel()
+
+    inside[ends] = True  # one character between words, whatever it was
+    spaced = codes.copy()
+    spaced[ends] = 32
+    forms = memoryview(spaced[inside].tobytes())
+    cuts = 4 * np.append(0, np.cumsum(ends - starts + 1))[np.append(first, len(line))]
+    keys = [xxhash.xxh64_intdigest(forms[a:b]) for a, b in pairwise(cuts.tolist())]
+    return line[first], np.array(keys, np.uint64).view(np.int64), prints, sizes
+
+
+def portions(texts: list[str | None], size: int = PORTION) -> Iterator[list[tuple[int, int, str]]]:
+    """``(number of the text, number of the first line, lines)``: whole lines of some texts, about ``size`` characters at a time."""
+    held, length = [], 0
+    for n, text in enumerate(texts):
+        at = line = 0
+        while text and at <= len(text):
+            end = text.find("\n", at + size)
+            part = text[at:end] if end >= 0 else text[at:]
+            held.append((n, line, part))
+            at, line, length = at + len(part) + 1, line + part.count("\n") + 1, length + len(part)
+            if length >= size:
+                yield held
+                held, length = [], 0
+    if held:
+        yield held
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -95,7 +139,13 @@ def _similar(a: str, b: str, least: float) -> bool:
     start = _shared_start(a, b)
     a, b = a[start:], b[start:]
     end = _shared_start(a[::-1], b[::-1])
-    return edit_distance(a[:len(a) - end], b[:len(b) - end]) <= most
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    if max(len(a), len(b)) <= most:
+        return True
+    one, other = a.split(" "), b.split(" ")
+    if len(one) == len(other) and sum(max(len(x), len(y)) for x, y in zip(one, other) if x != y) <= most:
+        return True  # so many edits turn word after word into the other's
+    return edit_distance(a, b) <= most
 
 
 def close_lines(lines: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -168,12 +218,15 @@ def repeated_lines(rows: DataFrame, text: str, key: str, radius: int = 3, blocks
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row", "place", "line", "key", "print", "words"]
         for batch in batches:
-            own = [(n, *x) for n, t in enumerate(batch.column(2).to_pylist()) if t for x in line_prints(t)]
-            if own:
-                at, *rest = (np.array(x) for x in zip(*own))
-                taken = [batch.column(k).take(pa.array(at)) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*taken, pa.array(rest[0], pa.int32()), *map(pa.array, rest[1:3]),
-                                                  pa.array(rest[3], pa.int32())], names)
+            for held in portions(batch.column(2).to_pylist()):
+                owner, begin, parts = zip(*held)
+                ends = np.cumsum([part.count("\n") + 1 for part in parts])
+                line, *rest = line_prints("\n".join(parts))
+                part = np.searchsorted(ends, line, side="right")
+                taken = [batch.column(k).take(pa.array(np.array(owner)[part])) for k in (0, 1)]
+                line = line - np.append(0, ends)[part] + np.array(begin)[part]
+                yield pa.RecordBatch.from_arrays([*taken, pa.array(line, pa.int32()), *map(pa.array, rest[:2]),
+                                                  pa.array(rest[2], pa.int32())], names)
 
     source = rows.select("row", F.col(f"doc.{key}").alias("place"), F.col(f"doc.{text}").alias("text"))
     kind = source.schema["place"].dataType.simpleString()
@@ -209,7 +262,7 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     repeats = repeated_lines(rows, text, key, **options)
     lines = F.split(F.col(f"doc.{text}"), "\n", -1)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
-    rest = F.array_join(F.transform(staying, lambda k: F.get(lines, k)), "\n")
+    rest = F.array_join(given(lines, lambda own: F.transform(staying, lambda k: F.get(own, k))), "\n")
     return rows.join(repeats, "row", "left").select(
         F.col("doc").withField(text, F.when(F.col("repeats").isNull(), F.col(f"doc.{text}")).otherwise(rest)).alias("doc"),
         F.coalesce(F.size("repeats"), F.lit(0)).alias("removed"))
