@@ -5,7 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from visitlens.functions.clicks import decode_messages
+from visitlens.operators.clicks import timely_messages
 from visitlens.plans import streams
+from visitlens.sources.tables import read_table
 from visitlens.sources.topics import MESSAGE_SCHEMA, read_message_files
 from visitlens.streaming import clicks as sc
 from visitlens.streaming import traffic as st
@@ -144,6 +149,37 @@ def test_event_time_lateness(spark, table_dir):
     assert len(hours) == 6
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_timely_messages_by_brute_force(spark, data_root, folder):
+    if not os.path.isdir(os.path.join(data_root, folder)):
+        pytest.skip("no such tables")
+    messages = read_table(spark, os.path.join(data_root, folder), "click_messages")
+    decoded = decode_messages(messages).where("reason IS NULL AND event_time IS NOT NULL").orderBy("timestamp", "offset")
+    largest, want = None, []
+    for r in decoded.collect():
+        if largest is None or r.event_time >= largest - 600_000:
+            want.append(r.offset)
+        largest = max(r.event_time, largest or 0)
+    got = timely_messages(messages, 600_000)
+    assert got.columns == messages.columns
+    assert sorted(r.offset for r in got.collect()) == sorted(want)
+
+
+def test_event_time_jobs_at_the_limit_and_without_messages(spark, table_dir):
+    # Invented clicks: the second is exactly 10 minutes behind the first, the third a millisecond more.
+    start = int(T0.timestamp() * 1000) + 1_800_000
+    rows = [(k, "user_click", 0, T0, None, f'{{"uid":"u{k}","event_time":{ms},"click_count":1}}')
+            for k, ms in enumerate([start, start - 600_000, start - 600_001])]
+    jobs = (streams.stream_clicks_per_minute, streams.stream_click_sessions, streams.stream_hourly_active_users_approx)
+    d = table_dir(click_messages=(rows, MESSAGE_SCHEMA))
+    per_minute, sessions, hours = (job(spark, d).collect() for job in jobs)
+    assert sum(r.messages for r in per_minute) == 2
+    assert {r.uid for r in sessions} == {"u0", "u1"}
+    assert [r.users_estimate for r in hours] == [2.0]
+    d = table_dir(click_messages=([], MESSAGE_SCHEMA))
+    assert [job(spark, d).collect() for job in jobs] == [[], [], []]
+
+
 def test_streaming_top_queries_equal_batch(spark, small_dir):
     from visitlens.plans import traffic
     stream = sorted(map(tuple, streams.stream_top_queries_per_hour(spark, small_dir).collect()))

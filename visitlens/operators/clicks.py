@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.clicks import floor_millis
+from visitlens.functions.clicks import accepted, decode_messages, floor_millis
 
 FIVE_SECONDS_MS = 5_000
+MINUTE_MS = 60_000
 
 
 def click_totals(events: DataFrame) -> DataFrame:
@@ -26,12 +27,20 @@ def batch_deltas(events: DataFrame, ts_col: str = "timestamp") -> DataFrame:
             .agg(F.sum("click_count").cast("bigint").alias("clicks")))
 
 
-def merge_balances(opening: DataFrame, sums: DataFrame) -> DataFrame:
-    """Opening balance plus new sums per uid, for uids in either input.
+def timely_messages(messages: DataFrame, most_ms: int) -> DataFrame:
+    """The accepted ``messages`` whose event time is at most ``most_ms`` behind the largest one that arrived before them.
 
-    A union and one aggregate instead of a full outer join: both sides
-    combine map-side and shuffle once by uid.
+    Arrival order is ``timestamp``, then ``offset``. The largest earlier event
+    time is that of the same arrival minute or of a minute before, so each
+    task sorts single minutes and only a summary of one row per minute is
+    put in order as a whole. Columns are those of ``messages``.
     """
-    both = opening.select("uid", F.col("clicks").cast("bigint").alias("clicks")).unionByName(
-        sums.select("uid", F.col("clicks").cast("bigint").alias("clicks")))
-    return both.groupBy("uid").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    timed = accepted(decode_messages(messages, keep=("offset", "topic", "partition", "timestamp", "key"))).where(
+        "event_time IS NOT NULL").withColumn("minute", F.floor(F.unix_millis("timestamp") / MINUTE_MS))
+    before = (Window.unboundedPreceding, -1)
+    minutes = timed.groupBy("minute").agg(F.max("event_time").alias("largest")).select(
+        "minute", F.max("largest").over(Window.orderBy("minute").rowsBetween(*before)).alias("in_minutes_before"))
+    in_minute = F.max("event_time").over(Window.partitionBy("minute").orderBy("timestamp", "offset").rowsBetween(*before))
+    largest = F.greatest("in_minute", "in_minutes_before")
+    return (timed.withColumn("in_minute", in_minute).join(minutes, "minute")
+            .where(largest.isNull() | (F.col("event_time") >= largest - most_ms)).select(*messages.columns))

@@ -101,14 +101,14 @@ def start_store_upsert(messages: DataFrame, opening: DataFrame, store: ParquetKe
     return start(sums.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, conf)
 
 
-def _timed(messages: DataFrame) -> DataFrame:
-    """Accepted events with an event time, behind a 10-minute event-time watermark.
+def _timed(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Accepted events with an event time, behind an event-time watermark.
 
     Only accepted messages move the event-time clock, so a malformed
     message with a wild event time cannot close windows early.
     """
     d = fc.accepted(_decoded(messages)).where(F.col("event_time").isNotNull())
-    return d.withColumn("event_ts", F.timestamp_millis("event_time")).withWatermark("event_ts", WATERMARK)
+    return d.withColumn("event_ts", F.timestamp_millis("event_time")).withWatermark("event_ts", watermark)
 
 
 def start_clicks_per_minute(messages: DataFrame, sink: str, checkpoint: str,
@@ -174,7 +174,8 @@ def start_hourly_users_approx(messages: DataFrame, sink: str, checkpoint: str,
     (2^14 registers, about 0.8% relative error) whatever the user count;
     the deduplication state holds only the last 10 minutes of events.
     """
-    timely = _timed(messages).dropDuplicates(["uid", "event_ts"])
+    # Deduplication also drops events exactly at the watermark.
+    timely = _timed(messages, WATERMARK + " 1 millisecond").dropDuplicates(["uid", "event_ts"])
     agg = timely.groupBy(F.window("event_ts", "1 hour")).agg(F.hll_sketch_agg("uid", 14).alias("sk"))
     out = agg.select(F.col("window.start").alias("hour_start"),
                      F.hll_sketch_estimate("sk").cast("double").alias("users_estimate"))
