@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 
@@ -104,8 +104,8 @@ def portions(texts: list[str | None], size: int = PORTION) -> Iterator[list[tupl
         yield held
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a whole column of the table at a time in the bits of one number."""
+def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
+    """Levenshtein distance of two texts or lists of words, a whole column of the table at a time in the bits of one number."""
     if not a or not b:
         return len(a) + len(b)
     at: dict[str, int] = {}
@@ -143,9 +143,8 @@ def _similar(a: str, b: str, least: float) -> bool:
     if max(len(a), len(b)) <= most:
         return True
     one, other = a.split(" "), b.split(" ")
-    if len(one) == len(other) and sum(max(len(x), len(y)) for x, y in zip(one, other) if x != y) <= most:
-        return True  # so many edits turn word after word into the other's
-    return edit_distance(a, b) <= most
+    longest = max(map(len, one + other)) + 1  # edits that change, add or remove a word, at most
+    return edit_distance(one, other) * longest <= most or edit_distance(a, b) <= most
 
 
 def close_lines(lines: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -236,7 +235,7 @@ def repeated_lines(rows: DataFrame, text: str, key: str, radius: int = 3, blocks
                                                         F.count(F.lit(1)).alias("times")), "distinct-lines")
     long_lines = distinct.where(F.col("words") >= least_words)
     close = stored(close_lines(long_lines, radius, blocks), "close-lines")
-    wanted = long_lines.join(close, "key", "left_semi").select("key", "first.row", "first.line")
+    wanted = stored(long_lines.join(close, "key", "left_semi").select("key", "first.row", "first.line"), "wanted-lines")
     form = F.udf(normal_form, "string", useArrow=True)
     texts = source.select("row", "text").join(wanted, "row").select(
         "key", form(F.get(F.split("text", "\n", -1), F.col("line"))).alias("text"))
@@ -259,7 +258,7 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     those of :func:`repeated_lines`.
     """
     rows = numbered(docs, "lines-of-documents")
-    repeats = repeated_lines(rows, text, key, **options)
+    repeats = stored(repeated_lines(rows, text, key, **options), "repeated-lines")
     lines = F.split(F.col(f"doc.{text}"), "\n", -1)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
     rest = F.array_join(given(lines, lambda own: F.transform(staying, lambda k: F.get(own, k))), "\n")
