@@ -21,8 +21,14 @@ from visitlens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language at all: NULL texts and those without a letter."""
-    return identify(docs, learn(docs)).where(F.col("language") != UNKNOWN).select("doc.*")
+    """Drop documents in no language at all: NULL texts and those without a letter.
+
+    Where no labelled document is there to learn from, the letters alone decide.
+    """
+    network = learn(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, network).where(F.col("language") != UNKNOWN).select("doc.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
