@@ -41,6 +41,15 @@ def test_kinds_keep_their_format_and_identity(spark):
     assert with_surrogates(spark.createDataFrame([], "doc_id int, text string"), "k").count() == 0
 
 
+def test_each_kind_is_found_in_a_text_of_its_own(spark):
+    secret = "ab1cd2ef" * 4  # made up, without three digits in a row
+    texts = ["ann@mail.example", secret, "10.2.3.4", "+33 1 23 45 67 89", "+49 30 12 34 56 78", "123-45-6789",
+             "49 29 34 83 85 14 63 06", "4-9-2-9-3-4-8-3-8-5-1-4-6", "Frau Smith"]
+    got = _replace(spark, texts)
+    assert [got[k][1] for k in range(len(texts))] == [1] * len(texts)
+    assert all(got[k][0] != t for k, t in enumerate(texts))
+
+
 def test_all_surrogates_are_distinct(spark):
     units = spark.range(60).select(F.lit("woman").alias("kind"), F.concat(F.lit("name"), "id").alias("id")).union(
         spark.range(10).select(F.lit("number"), F.col("id").cast("string")))

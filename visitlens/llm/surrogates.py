@@ -47,7 +47,8 @@ PATTERNS = {  # the first that fits the whole of a mention names its kind
     "person": rf"{_TITLE}{_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
-_HINT = rf"[0-9]{{3}}|[0-9]\.[0-9]|@|{_TITLE}"  # without this there is nothing to find, and it is quickly ruled out
+# Every mention of any pattern holds one of these; a text without them is quickly ruled out.
+_HINT = rf"@|\+[0-9]|[0-9]\.[0-9]|[0-9][ -]?[0-9][ -]?[0-9]|[0-9a-fA-F]{{32}}|{_TITLE}"
 
 
 def _kind(mention: Column) -> Column:
