@@ -50,6 +50,21 @@ def test_each_kind_is_found_in_a_text_of_its_own(spark):
     assert all(got[k][0] != t for k, t in enumerate(texts))
 
 
+def test_names_are_replaced_without_their_title_too(spark):
+    got = _replace(spark, ["Smith's friend Mr John Smith called. Smith left, John Smith stayed: SMITH!", "John Smith, blacksmith"])
+    first, given, *others = re.fullmatch(
+        r"(\w+)'s friend Mr (\w+) (\w+) called\. (\w+) left, (\w+) (\w+) stayed: (\w+)!", got[0][0]).groups()
+    assert [first] * 3 + [given] + [first.upper()] == [others[0], others[1], others[3], others[2], others[4]] and first != "Smith"
+    assert given != "John" and got[0][1] == 6 and got[1] == ("John Smith, blacksmith", 0)
+
+
+def test_national_phone_numbers(spark):
+    texts = ["Call (017) 555-7713.", "0171 5557713", "01 23 45 67 89", "212-555-0187", "On 01-02-2024 12:30, 3.0171555771 of 2024 2025"]
+    got = _replace(spark, texts)
+    assert [got[k][1] for k in range(5)] == [1, 1, 1, 1, 0]
+    assert re.fullmatch(r"Call \(\d{3}\) \d{3}-\d{4}\.", got[0][0]) and "555-7713" not in got[0][0]
+
+
 def test_all_surrogates_are_distinct(spark):
     units = spark.range(60).select(F.lit("woman").alias("kind"), F.concat(F.lit("name"), "id").alias("id")).union(
         spark.range(10).select(F.lit("number"), F.col("id").cast("string")))

@@ -1,6 +1,7 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
-Addresses, numbers, secrets and titled names are found by pattern. Each is
+Addresses, numbers, secrets and titled names are found by pattern, and the
+names of a document also where they stand in it without a title. Each is
 reduced to what identifies it, so that different spellings of one number or
 one person's name get the same replacement, drawn from a keyed hash in the
 same format: digits for digits, names of the same gender and script. Draws
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import stored
+from visitlens.llm.tables import given, stored
 from visitlens.sources.tables import read_table
 
 # Titles that go before a name, by gender.
@@ -36,19 +37,25 @@ SYLLABLES = {
     "greek": "βα γε δι ζο θυ κα λε μι νο πυ ρα σε τι φο χα ψι".split(),
 }
 
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
+_NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}(?<!['’]s)"  # without the ending of a genitive
+_WORD = r"(?<![\p{L}\p{N}])\p{Lu}(?:[\p{L}'’-]*\p{L})?(?<!['’][sS])"  # what may be a name without a title
+# Phone numbers without a country: an area code in brackets, a leading 0 (but no date), or groups of 3, 3 and 4 digits.
+NATIONAL = [r"\([0-9]{2,5}\)[ -]?[0-9](?:[ -]?[0-9]){4,8}",
+            r"(?![0-9]{2}[./-][0-9]{2}[./-][0-9]{4})0[0-9](?:[ ./-]?[0-9]){7,9}",
+            r"[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}"]
 _TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(MEN + WOMEN, key=len, reverse=True))})\.? "
 PATTERNS = {  # the first that fits the whole of a mention names its kind
     "email": r"[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",
     "address": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[\p{N}])",
-    "phone": r"\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)[ -]?)?[0-9](?:[ -]?[0-9]){5,11}(?![0-9])",
     "number": r"(?<![\p{L}\p{N}])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9](?:[ -]?[0-9]){12,18})(?![\p{L}\p{N}])",
+    "phone": r"\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)[ -]?)?[0-9](?:[ -]?[0-9]){5,11}(?![0-9])"
+             rf"|(?<![\p{{L}}\p{{N}}.,+-])(?:{'|'.join(NATIONAL)})(?![\p{{L}}\p{{N}}])",
     "person": rf"{_TITLE}{_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 # Every mention of any pattern holds one of these; a text without them is quickly ruled out.
-_HINT = rf"@|\+[0-9]|[0-9]\.[0-9]|[0-9][ -]?[0-9][ -]?[0-9]|[0-9a-fA-F]{{32}}|{_TITLE}"
+_HINT = rf"@|\+[0-9]|[0-9][ ./-]?[0-9][ ./-]?[0-9]|[0-9a-fA-F]{{32}}|{_TITLE}"
 
 
 def _kind(mention: Column) -> Column:
@@ -89,8 +96,8 @@ def _draw(kind: Column, own: Column, secret: str, attempt: int) -> Column:
             F.array(*map(F.lit, words)), byte(k) % 16)), between)
         return F.coalesce(*(F.when(_script(own) == s, parts(w)) for s, w in tables.items()))
 
-    given = lambda gender: named({s: w for (g, s), w in GIVEN.items() if g == gender}, attempt + 1, "-")
-    return (F.when(kind == "man", given("man")).when(kind == "woman", given("woman"))
+    first = lambda gender: named({s: w for (g, s), w in GIVEN.items() if g == gender}, attempt + 1, "-")
+    return (F.when(kind == "man", first("man")).when(kind == "woman", first("woman"))
             .when(kind == "family", named(SYLLABLES, 3 + attempt // 2, ""))
             .when(kind == "secret", F.substring(stream, F.lit(1), F.char_length(own)))
             .when(kind == "address", numbers)
@@ -130,6 +137,17 @@ def _written(mention: Column, kind: Column, found: Column) -> Column:
             .when(mention == F.upper(mention), F.upper(one)).otherwise(one))
 
 
+def _untitled(text: Column, names: Column) -> Column:
+    """``text, replaced``: a text in which the words that are ``names(id, surrogate)`` are replaced, and their number."""
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    place = lambda w: F.array_position(F.transform(names, lambda n: n["id"]), F.lower(w)).cast("int")
+    new = lambda w, at: F.when(at > 0, given(F.get(names, at - 1)["surrogate"], lambda n: F.when(
+        w == F.upper(w), F.upper(n)).otherwise(F.array_join(F.transform(F.split(n, "-"), F.initcap), "-"))))
+    return given(F.transform(words, lambda w: F.struct(w.alias("old"), given(place(w), lambda at: new(w, at)).alias("new"))), lambda found: F.struct(
+        F.array_join(F.zip_with(F.split(text, _WORD, -1), found, lambda a, b: F.concat(a, F.coalesce(b["new"], b["old"], F.lit("")))), "").alias("text"),
+        F.size(F.filter(found, lambda x: x["new"].isNotNull())).alias("replaced")))
+
+
 def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``doc, replaced``: each row of ``docs`` as a struct, personal data in ``text`` replaced, and the number of replacements.
 
@@ -145,13 +163,19 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFra
                    .select("mention", "sort", "part", "unit.*"), "mention-units")
     known = distinct_surrogates(parts.select("kind", "id").distinct(), secret)
     new = parts.join(known, ["kind", "id"]).groupBy("mention", "sort").agg(
-        F.array_sort(F.collect_list(F.struct("part", "surrogate"))).alias("found"))
-    new = stored(new.select("mention", _written(F.col("mention"), F.col("sort"), F.col("found.surrogate")).alias("new")), "new-mentions")
-    by_row = found.join(new, "mention").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("new"))
-    changed = rows.where(F.size("mentions") > 0).join(by_row, "row").select("doc", F.col("new.new").alias("new"))
-    between = F.split(F.col(f"doc.{text}"), ANY, -1)
-    whole = F.array_join(F.zip_with(between, F.col("new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return (changed.select(F.col("doc").withField(text, whole).alias("doc"), F.size("new").alias("replaced"))
+        F.array_sort(F.collect_list(F.struct("part", "surrogate", "id"))).alias("found"))
+    new = stored(new.select("mention", _written(F.col("mention"), F.col("sort"), F.col("found.surrogate")).alias("new"), F.when(
+        F.col("sort") == "person", F.transform("found", lambda n: F.struct(n["id"], n["surrogate"]))).alias("names")), "new-mentions")
+    by_row = found.join(new, "mention").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("at", "new"))).alias("new"), F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"))
+    changed = rows.where(F.size("mentions") > 0).join(by_row, "row").select("doc", F.col("new.new").alias("new"), "names")
+    between = F.transform(F.split(F.col(f"doc.{text}"), ANY, -1), lambda part: F.when(
+        F.size("names") > 0, _untitled(part, F.col("names"))).otherwise(F.struct(part.alias("text"), F.lit(0).alias("replaced"))))
+    whole = lambda parts: F.struct(
+        F.array_join(F.zip_with(parts, F.col("new"), lambda a, b: F.concat(a["text"], F.coalesce(b, F.lit("")))), "").alias("text"),
+        F.aggregate(parts, F.size("new"), lambda n, part: n + part["replaced"]).alias("replaced"))
+    written = changed.select("doc", F.explode(F.array(given(between, whole))).alias("new"))  # computed once
+    return (written.select(F.col("doc").withField(text, F.col("new.text")).alias("doc"), "new.replaced")
             .union(rows.where(F.size("mentions") == 0).select("doc", F.lit(0))))
 
 
