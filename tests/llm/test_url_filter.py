@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from visitlens.llm.url_filter import RULES, judge, page_links
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
+
+from visitlens.llm.url_filter import RULES, judge, page_links, resolved
 
 
 def test_verdicts(spark):
@@ -27,3 +31,20 @@ def test_verdicts(spark):
     got = judge(table, rules, page_links(table)).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(str((p[0], *p[3:])) for p in pages)
     assert judge(table.where("page_id < 0"), rules, page_links(table)).count() == 0
+
+
+def test_relative_targets(spark):
+    bases = ["http://a.org", "http://a.org/", "http://a.org/x/y?q=/z/#f", "http://a.org/x/y/"]
+    targets = ["/en/page", "//b.org/page", "page", "../up/./page?a=../b", "?p=2", "https://c.org/d", "/in?to=http://d.org/"]
+    rows = spark.createDataFrame([(b, t) for b in bases for t in targets], "base string, target string")
+    for r in rows.select("*", resolved(F.col("target"), F.col("base")).alias("got")).collect():
+        assert r.got == urljoin(r.base, r.target), r
+
+
+def test_relative_links_of_pages(spark):
+    pages = [(1, "http://one.org/x", '<link rel="canonical" href="//a.net/es/1">'), (2, "http://one.org/y/z", '<link rel=canonical href="/x">'),
+             (3, "http://two.org/", '<base href="http://one.org/y/"><meta http-equiv="refresh" content="0; url=z">'),
+             (4, "http://three.org/", '<meta http-equiv="refresh" content="5">')]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {tuple(r) for r in page_links(table).collect()} == {
+        ("one.org/x", "a.net/es/1"), ("one.org/y/z", "one.org/x"), ("two.org", "one.org/y/z")}

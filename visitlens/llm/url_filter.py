@@ -21,6 +21,7 @@ RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=[^>]*>"
 _TARGET = r"(?is)\b(?:href\s*=|url\s*=)\s*[\"']?([^\"'\s>]+)"
 
 
@@ -37,12 +38,31 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.rtrim(path, F.lit("/")), query))
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The URL that a link's ``target`` means on a page at ``base``; NULL if there is no target."""
+    start = lambda pattern: F.regexp_extract(base, pattern, 0)
+    origin = start(r"(?s)^[^/?#]*://[^/?#]*")
+    folder = F.coalesce(F.nullif(start(r"(?s)^[^/?#]*://[^/?#]*/(?:[^?#]*/)?"), F.lit("")), F.concat(origin, F.lit("/")))
+    whole = (F.when(target == "", None).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+             .when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), F.concat(origin, target))
+             .when(target.startswith("?"), F.concat(start(r"(?s)^[^?#]*"), target))
+             .when(target.startswith("#"), F.concat(start(r"(?s)^[^#]*"), target)).otherwise(F.concat(folder, target)))
+    part = lambda k: F.regexp_extract(whole, r"(?s)^([^/?#]*://[^/?#]*)(/[^?#]*)(.*)$", k)
+    up = lambda done, name: F.when(name == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(
+        name == ".", done).otherwise(F.concat(done, F.array(name)))
+    names = F.aggregate(F.split(F.substr(part(2), F.lit(2)), "/"), F.array().cast("array<string>"), up)
+    return F.when(part(2).rlike(r"/\.\.?(?:/|$)"), F.concat(part(1), F.lit("/"), F.array_join(names, "/"), part(3))).otherwise(whole)
+
+
 def page_links(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """``src, dst``: addresses of pages and of where they redirect to or say that they canonically are."""
     content = F.col(html)
     tags = F.concat(F.regexp_extract_all(content, F.lit(_CANONICAL), 0), F.regexp_extract_all(content, F.lit(_REFRESH), 0))
-    found = pages.select(address(F.col(url)).alias("src"), F.explode(tags).alias("tag"))
-    return found.select("src", address(F.regexp_extract("tag", _TARGET, 1)).alias("dst")).where("src != dst")
+    found = pages.select(F.col(url).alias("url"), content.alias("html"), tags.alias("tags")).where(F.size("tags") > 0)
+    own = resolved(F.regexp_extract(F.regexp_extract("html", _BASE, 0), _TARGET, 1), F.col("url"))
+    found = found.select("url", F.coalesce(own, "url").alias("base"), F.explode("tags").alias("tag"))
+    target = resolved(F.regexp_extract("tag", _TARGET, 1), F.col("base"))
+    return found.select(address(F.col("url")).alias("src"), address(target).alias("dst")).where("src != dst")
 
 
 def matching_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
