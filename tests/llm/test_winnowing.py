@@ -12,17 +12,18 @@ from visitlens.llm.winnowing import edited_documents, hashes, likeness, marks, p
 
 def test_windows_keep_their_rightmost_minimum(spark):
     rng = random.Random(3)
-    texts = [None, "", " \n", "one", "a b c d e", *(" ".join(rng.choices("ab", k=n)) for n in (19, 20, 21, 60, 200, 4000))]
+    texts = [None, "", " \n", "one", "a b c d e", "語" * 7, "𝒜b語\n" * 5, *(" ".join(rng.choices("ab", k=n)) for n in (*range(7, 25), 60, 200, 4000))]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id int, text string")
-    runs = docs.select("id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(F.split("text", " ")) - 5, F.lit(0))),
-        lambda k: F.shiftrightunsigned(F.xxhash64(F.slice(F.split("text", " "), k + 1, 5)), 32)))).collect()
+    letters = ["".join((t or "").split()) for t in texts]
+    grams = [(k, at, t[at:at + 8]) for k, t in enumerate(letters) for at in range(max(1, len(t) - 7))]
+    runs = spark.createDataFrame(grams, "id int, pos int, run string").select(
+        "id", "pos", F.shiftrightunsigned(F.xxhash64("run"), 32).alias("col")).collect()
     got = docs.select("id", marks(F.col("text")).alias("m")).select("id", hashes(F.col("m")), positions(F.col("m"))).collect()
     for k, text in enumerate(texts):
         own = [r.col for r in sorted((r for r in runs if r.id == k), key=lambda r: r.pos)] if text and text.strip() else []
         kept = []
-        for at in range(max(1, len(own) - 15) if own else 0):
-            window = own[at:at + 16]
+        for at in range(max(1, len(own) - 7) if own else 0):
+            window = own[at:at + 8]
             last = max(i for i, h in enumerate(window) if h == min(window))
             if at + last not in kept:
                 kept.append(at + last)
@@ -36,6 +37,15 @@ def test_shared_passage_shares_a_mark(spark):
     assert 0 < row[0] < 1
 
 
+def test_short_texts_and_texts_without_spaces_stay_alike_after_an_edit(spark):
+    rng = random.Random(7)
+    texts = ["".join(map(chr, rng.choices(range(0x4E00, 0x9000), k=n))) for n in (24, 60, 900)]
+    texts += [" ".join(rng.choices(["some", "short", "words", "of", "a", "page"], k=n)) for n in (8, 12, 19)]
+    pairs = [(t, t[:len(t) - len(t) // 3] + "#" * (len(t) // 3)) for t in texts]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    assert all(0 < r[0] < 1 for r in rows.select(likeness(marks(F.col("a")), marks(F.col("b")))).collect())
+
+
 def test_every_row_has_its_next(spark):
     keys = [*range(50), 7, 7, 49, 0, None, None]
     docs = spark.createDataFrame([(k, str(n)) for n, k in enumerate(keys)], "doc_id long, text string")

@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing.
 
-Every run of five words is hashed, and of every sixteen hashes in a row the
-smallest is kept with its position, the rightmost if several are equal. Two
-texts that share a passage of twenty words therefore share a mark, wherever
-the passage stands.
+Every run of eight characters is hashed, white space left out, and of every
+eight hashes in a row the smallest is kept with its position, the rightmost if
+several are equal. Two texts that share a passage of fifteen characters
+therefore share a mark, wherever the passage stands and whether or not its
+script puts spaces between words.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from visitlens.llm.tables import given, stored
 from visitlens.session import partitions_for
 from visitlens.sources.tables import read_table
 
-GRAM = 5  # words in a hashed run
-SPAN = 16  # consecutive runs of which one is kept
+GRAM = 8  # characters in a hashed run
+SPAN = 8  # consecutive runs of which one is kept; a power of two
 _PLACES = (1 << 31) - 1
 
 
@@ -24,16 +25,18 @@ def marks(text: Column) -> Column:
     """The marks of a text, in the order of their windows: 32 bits of a run's hash, then its position from the end of the scale.
 
     A larger position makes a smaller number, so that the minimum of a window
-    is the rightmost of equal hashes. A text of fewer words than a run is one
-    run; one without words, or NULL, has no marks.
+    is the rightmost of equal hashes. A text shorter than a run is one run;
+    one of white space only, or NULL, has no marks.
     """
-    words = F.array_remove(F.split(text, r"\s+"), "")
-    run = lambda w, k: F.shiftrightunsigned(F.xxhash64(F.slice(w, k + 1, GRAM)), 32) * F.lit(1 << 31) + (F.lit(_PLACES) - k)
-    runs = lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - GRAM, F.lit(0))), lambda k: run(w, k))
-    least = lambda r: F.transform(F.sequence(F.lit(1), F.greatest(F.size(r) - SPAN + 1, F.lit(1))),
-                                  lambda k: F.array_min(F.slice(r, k, SPAN)))
-    chosen = given(words, lambda w: F.when(F.size(w) > 0, given(runs(w), lambda r: F.array_distinct(least(r)))))
-    return F.coalesce(chosen, F.array().cast("array<bigint>"))
+    letters = F.regexp_replace(text, r"\s+", "")
+    runs = lambda t: F.when(F.char_length(t) < GRAM, F.filter(F.array(t), lambda x: x != "")).otherwise(
+        F.regexp_extract_all(t, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1))
+    least = F.transform(given(letters, runs), lambda run, k: F.shiftrightunsigned(F.xxhash64(run), 32) * F.lit(1 << 31) + (F.lit(_PLACES) - k))
+    short = lambda r: F.filter(F.array(F.array_min(r)), lambda m: m.isNotNull())
+    for width in [1 << k for k in range(SPAN.bit_length() - 1)]:  # the minimum of twice as many runs each time
+        least = given(least, lambda r: F.when(F.size(r) <= width, short(r)).otherwise(F.zip_with(
+            F.slice(r, 1, F.size(r) - width), F.slice(r, width + 1, F.size(r)), lambda a, b: F.least(a, b))))
+    return F.coalesce(F.array_distinct(least), F.array().cast("array<bigint>"))
 
 
 def hashes(found: Column) -> Column:
@@ -42,7 +45,7 @@ def hashes(found: Column) -> Column:
 
 
 def positions(found: Column) -> Column:
-    """Where the runs behind the marks begin, in words."""
+    """Where the runs behind the marks begin, in characters that aren't white space."""
     return F.transform(found, lambda m: F.lit(_PLACES) - m.bitwiseAND(F.lit(_PLACES)))
 
 
