@@ -7,7 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.session import run_folder
+from visitlens.session import run_folder, session_conf
+
+# Shuffled rows are deleted as soon as the table that needed them is written.
+_CLEAN = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -17,7 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     it is read, and has a known size, so Spark can choose joins by it.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with session_conf(df.sparkSession, _CLEAN):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
