@@ -4,7 +4,9 @@ A text is looked at through windows of 100 bytes. Each window is anchored at
 one 40-byte run inside it, chosen by the window's own content, so equal windows
 have equal anchors at equal places, wherever they lie. Windows in a row that
 share an anchor form one segment. Only segments whose anchor occurs twice can
-hold a repeated window; their bytes travel to the task that owns the anchor.
+hold a repeated window. Of segments with equal bytes all but the first are
+repeated as a whole; the bytes of the others travel to the task that owns their
+anchor.
 
 There, two suffix arrays are sorted deep-shallow: the bytes after the anchors,
 and the bytes before them read backwards. Two windows with the same distance to
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.suffix_order import deep_shallow_sort
-from visitlens.llm.tables import numbered, stored
+from visitlens.llm.tables import briefly_stored, numbered, stored
 from visitlens.sources.tables import read_table
 
 WINDOW = 100  # bytes that must be equal
@@ -171,27 +173,35 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     long_enough = texts.where(F.octet_length("text") >= WINDOW)
-    segments = stored(long_enough.select("row", "text").mapInArrow(
-        _segments, "key long, row long, start int, windows int, anchor int"), "segments")
-    twice = segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    candidates = stored(segments.join(twice, "key", "left_semi"), "candidates")
-
-    marked = candidates.groupBy("row").agg(F.collect_list(F.struct("key", "start", "anchor", "windows")).alias("found"))
-    cut = F.expr(f"""transform(found, s -> struct(s.key, s.start, s.anchor,
-                     substring(text, s.start + 1, s.windows + {WINDOW - 1}) AS context))""")
-    contexts = long_enough.join(marked, "row").select("place", "row", F.explode(cut).alias("s")).select("place", "row", "s.*")
-    distinct = stored(contexts.groupBy("key", "context").agg(
-        F.min(F.struct("place", "row", "start")).alias("first"), F.min("anchor").alias("anchor")
-    ).select("key", "first.*", "anchor", "context"), "contexts")
-
+    found = long_enough.select("row", "text").mapInArrow(_segments, "key long, row long, start int, windows int, anchor int")
+    with briefly_stored(found, "segments") as segments:
+        with briefly_stored(segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "keys") as twice:
+            candidates = stored(segments.join(twice, "key", "left_semi"), "candidates")
+
+    # Segments with equal bytes: all but the first are repeated as a whole.
+    with briefly_stored(_with_bytes(candidates, long_enough, "xxhash64({0}) AS digest"), "digests") as digests:
+        distinct = stored(digests.groupBy("key", "digest").agg(
+            F.min(F.struct("place", "row", "start")).alias("first"), F.min("windows").alias("windows"), F.min("anchor").alias("anchor")
+        ).select("key", "first.*", "windows", "anchor"), "distinct-segments")
     copies = candidates.join(distinct.select("row", "start"), ["row", "start"], "left_anti").select(
         "row", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
+
+    # Different segments around equal anchors may still share some windows.
     sizes = distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(distinct.join(sizes, "key"), "shared-anchors")
+    shared = distinct.join(sizes, "key").select("key", "row", "start", "windows", "anchor", "n")
+    contexts = stored(_with_bytes(shared, long_enough, "s.n, {0} AS context"), "contexts")
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    compared = (shared.where(F.col("n") <= CROWDED).drop("n").repartition(tasks, "key").sortWithinPartitions("key")
+    compared = (contexts.where(F.col("n") <= CROWDED).drop("n").repartition(tasks, "key").sortWithinPartitions("key")
                 .mapInArrow(_later_windows, "row long, begin int, end int"))
-    return copies.union(compared).union(_grouped_windows(shared.where(F.col("n") > CROWDED)))
+    return copies.union(compared).union(_grouped_windows(contexts.where(F.col("n") > CROWDED)))
+
+
+def _with_bytes(segments: DataFrame, texts: DataFrame, more: str) -> DataFrame:
+    """Each segment with what ``more`` makes of its bytes, which stand for ``{0}`` there."""
+    own = segments.groupBy("row").agg(F.collect_list(F.struct(*[c for c in segments.columns if c != "row"])).alias("found"))
+    cut = f"substring(text, s.start + 1, s.windows + {WINDOW - 1})"
+    each = F.expr(f"transform(found, s -> struct(s.key, s.start, s.windows, s.anchor, {more.format(cut)}))")
+    return texts.join(own, "row").select("place", "row", F.explode(each).alias("s")).select("place", "row", "s.*")
 
 
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

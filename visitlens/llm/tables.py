@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     What was computed survives lost executors, is computed once however often
     it is read, and has a known size, so Spark can choose joins by it.
     """
+    return _written(df, run_folder(df.sparkSession, name))
+
+
+@contextmanager
+def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a table that only the block below reads: its folder is deleted afterwards."""
     path = run_folder(df.sparkSession, name)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     with session_conf(df.sparkSession, _CLEAN):
         df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
