@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions import clicks as fc
 from visitlens.operators import clicks as oc
+from visitlens.streaming.batch_log import BatchLog
 from visitlens.streaming.runner import LIVE, open_state, start
 from visitlens.streaming.stores import ParquetKeyedStore
 
@@ -45,28 +46,25 @@ def start_click_deltas(messages: DataFrame, folder: str, checkpoint: str,
                        trigger: str = LIVE) -> StreamingQuery:
     """Write each micro-batch's click sums per (five-second arrival batch, uid).
 
-    Micro-batch N writes into its own folder ``folder/batch_id=N``, and a
-    restart from the checkpoint neither skips nor repeats a batch. A batch
-    replayed after a failure recomputes the same sums from the same
-    offsets; :func:`read_deltas` keeps one copy per (micro-batch, arrival
-    batch, uid), so the replay changes nothing and no file is ever
-    deleted. With the live five-second trigger a micro-batch is one
-    arrival batch; :func:`read_deltas` also merges an arrival batch split
-    across micro-batches.
+    Each micro-batch has its own folder under ``folder``, and a batch that is
+    replayed after a failure is found there and adds nothing. With the live
+    five-second trigger a micro-batch is one arrival batch;
+    :func:`read_deltas` also merges an arrival batch split across
+    micro-batches.
     """
     accepted = fc.accepted(_decoded(messages))
+    log = BatchLog(messages.sparkSession, folder, DELTA_SCHEMA)
+    return start(accepted.writeStream.foreachBatch(lambda batch, batch_id: log.append(oc.batch_deltas(batch), batch_id)),
+                 checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        oc.batch_deltas(batch).write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
 
-    return start(accepted.writeStream.foreachBatch(write), checkpoint, trigger)
+DELTA_SCHEMA = "batch_start timestamp, uid string, clicks bigint"
 
 
 def read_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """``batch_start, uid, clicks`` from the delta folders."""
-    rows = spark.read.schema("batch_start timestamp, uid string, clicks bigint, batch_id bigint").parquet(folder)
-    once = rows.groupBy("batch_id", "batch_start", "uid").agg(F.max("clicks").alias("clicks"))
-    return once.groupBy("batch_start", "uid").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    rows = BatchLog(spark, folder, DELTA_SCHEMA).rows()
+    return rows.groupBy("batch_start", "uid").agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
 
 def totals_from_deltas(deltas: DataFrame) -> DataFrame:
