@@ -48,3 +48,8 @@ def test_relative_links_of_pages(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     assert {tuple(r) for r in page_links(table).collect()} == {
         ("one.org/x", "a.net/es/1"), ("one.org/y/z", "one.org/x"), ("two.org", "one.org/y/z")}
+
+
+def test_the_plan_of_links_stays_small(spark):
+    pages = spark.createDataFrame([("http://a.org/x", "<p>")], "url string, html string")
+    assert len(page_links(pages)._jdf.queryExecution().toString()) < 50_000

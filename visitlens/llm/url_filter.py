@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import plain_lower, stored
+from visitlens.llm.tables import given, plain_lower, stored
 from visitlens.operators.components import component_labels
 from visitlens.sources.tables import read_table
 
@@ -33,25 +33,36 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def address(url: Column) -> Column:
     """What a URL has in common with its spellings: no scheme, fragment or final slash; the host in lower case."""
-    host, path = host_and_path(url)
-    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
-    return F.when(host != "", F.concat(host, F.rtrim(path, F.lit("/")), query))
+    def spelled(url: Column) -> Column:
+        host, path = host_and_path(url)
+        query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+        return given(host, lambda host: F.when(host != "", F.concat(host, F.rtrim(path, F.lit("/")), query)))
+
+    return given(url, spelled)
 
 
 def resolved(target: Column, base: Column) -> Column:
     """The URL that a link's ``target`` means on a page at ``base``; NULL if there is no target."""
+    return given(target, lambda target: given(base, lambda base: given(_joined(target, base), _without_dots)))
+
+
+def _joined(target: Column, base: Column) -> Column:
     start = lambda pattern: F.regexp_extract(base, pattern, 0)
     origin = start(r"(?s)^[^/?#]*://[^/?#]*")
     folder = F.coalesce(F.nullif(start(r"(?s)^[^/?#]*://[^/?#]*/(?:[^?#]*/)?"), F.lit("")), F.concat(origin, F.lit("/")))
-    whole = (F.when(target == "", None).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
-             .when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), F.concat(origin, target))
-             .when(target.startswith("?"), F.concat(start(r"(?s)^[^?#]*"), target))
-             .when(target.startswith("#"), F.concat(start(r"(?s)^[^#]*"), target)).otherwise(F.concat(folder, target)))
-    part = lambda k: F.regexp_extract(whole, r"(?s)^([^/?#]*://[^/?#]*)(/[^?#]*)(.*)$", k)
+    return (F.when(target == "", None).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), F.concat(origin, target))
+            .when(target.startswith("?"), F.concat(start(r"(?s)^[^?#]*"), target))
+            .when(target.startswith("#"), F.concat(start(r"(?s)^[^#]*"), target)).otherwise(F.concat(folder, target)))
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path taken."""
+    part = lambda k: F.regexp_extract(url, r"(?s)^([^/?#]*://[^/?#]*)(/[^?#]*)(.*)$", k)
     up = lambda done, name: F.when(name == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(
         name == ".", done).otherwise(F.concat(done, F.array(name)))
     names = F.aggregate(F.split(F.substr(part(2), F.lit(2)), "/"), F.array().cast("array<string>"), up)
-    return F.when(part(2).rlike(r"/\.\.?(?:/|$)"), F.concat(part(1), F.lit("/"), F.array_join(names, "/"), part(3))).otherwise(whole)
+    return F.when(part(2).rlike(r"/\.\.?(?:/|$)"), F.concat(part(1), F.lit("/"), F.array_join(names, "/"), part(3))).otherwise(url)
 
 
 def page_links(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
