@@ -149,3 +149,36 @@ def test_forecast_is_non_negative_per_user(spark, small_dir):
     assert rows and all(r.forecast_clicks >= 0 for r in rows)
     assert len({r.hour_start for r in rows}) == 1
     assert len({r.uid for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_next_query_suggestions(spark, data_root, folder):
+    d = _dir(data_root, folder)
+    by_user = defaultdict(list)
+    for line_id, value in _lines(d):
+        f = _fields(value)
+        if len(f) >= 3 and re.fullmatch("([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", f[0]) and f[1] and _query(f[2]):
+            h, m, s = map(int, f[0].split(":"))
+            by_user[f[1]].append((h * 3600 + m * 60 + s, line_id, _query(f[2])))
+    steps = {(a[2], b[2], uid) for uid, rows in by_user.items() for a, b in zip(sorted(rows), sorted(rows)[1:])
+             if a[2] != b[2] and b[0] - a[0] <= 1800}
+    following = defaultdict(list)
+    for (query, after), n in Counter((a, b) for a, b, _ in steps).items():
+        following[query].append((-n, after))
+    want = sorted((q, k + 1, after, -n) for q, rows in following.items() for k, (n, after) in enumerate(sorted(rows)[:5]))
+    assert sorted(map(tuple, traffic.next_query_suggestions(spark, d).collect())) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_visitor_hour_overlap(spark, data_root, folder):
+    d = _dir(data_root, folder)
+    visitors = defaultdict(set)
+    for _, value in _lines(d):
+        f = _fields(value)
+        if len(f) >= 2 and re.match("([01][0-9]|2[0-3]):", f[0]) and f[1]:
+            visitors[f[0][:2]].add(f[1])
+    got = {(r.hour_a, r.hour_b): r.overlap_estimate for r in traffic.visitor_hour_overlap(spark, d).collect()}
+    assert set(got) == {(a, b) for a in visitors for b in visitors if a < b}
+    for (a, b), estimate in got.items():
+        shared, either = len(visitors[a] & visitors[b]), len(visitors[a] | visitors[b])
+        assert estimate >= 0 and abs(estimate - shared) <= max(0.05 * shared, 0.01 * either, 1)

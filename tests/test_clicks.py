@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -95,3 +96,24 @@ def test_csv_quotes_backslashes_and_carriage_returns(spark):
     assert (got[0].follower, got[1].follower, got[1].followee, got[2].follower) == ("a\\", 'a"b', 'c"d', 'a "b"')
     log = spark.createDataFrame([("t\tu\tq\t1\tx\t\r",), ("t\t\t",)], "value string").select(F.size(fields("value"))).collect()
     assert [r[0] for r in log] == [6, 1]
+
+
+def test_machines_are_more_suspicious_than_busy_people(spark, table_dir):
+    # Made-up clicks of two days: 60 people, 3 of them very busy, and 2 machines that click on a timer.
+    rng = random.Random(6)
+    start = dt.datetime(2026, 2, 20, tzinfo=dt.timezone.utc)
+    rows = []
+    for k in range(60):
+        for _ in range(600 if k < 3 else rng.randint(1, 40)):
+            at = start + dt.timedelta(days=rng.randrange(2), hours=8 + int(rng.triangular(0, 14, 10)), seconds=rng.randrange(3600))
+            rows.append((f"person{k}", at, rng.randrange(10)))
+    rows += [(f"machine{k}", start + dt.timedelta(minutes=15 * n, seconds=7), 1) for k in range(2) for n in range(192)]
+    data_dir = table_dir(
+        t_click=([(i, u, t, "Android", n, None) for i, (u, t, n) in enumerate(rows)],
+                 "id bigint, uid string, event_time timestamp, os_type string, click_count bigint, dt string"),
+        click_messages=([], "offset bigint, topic string, partition int, timestamp timestamp, key string, value string"))
+    scored = clicks.suspicious_click_users(spark, data_dir).orderBy(F.desc("score")).collect()
+    assert {r.uid for r in scored[:2]} == {"machine0", "machine1"} and scored[1].score > 2 * scored[2].score
+    assert {r.uid for r in scored if r.suspicious} == {"machine0", "machine1"}
+    assert len(scored) == 62
+    assert clicks.suspicious_click_users(spark, table_dir(t_click=([], "uid string, event_time timestamp, click_count bigint"))).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions import clicks as fc
 from visitlens.operators import clicks as oc
-from visitlens.session import run_folder
+from visitlens.session import materialize, run_folder
 from visitlens.sources.tables import read_table, write_table
 from visitlens.sources.topics import write_message_files
 
@@ -330,3 +330,114 @@ def click_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.select(
         "uid", F.timestamp_millis(F.lit((last + 1) * 3_600_000)).alias("hour_start"),
         (0.5 * hod_mean + 0.5 * recent_mean).cast("double").alias("forecast_clicks"))
+
+
+CLICK_USER_RETENTION_SQL = f"""
+WITH {DECODED_SQL},
+e AS (SELECT uid, CAST(event_time AS DATE) AS day FROM t_click WHERE uid IS NOT NULL
+      UNION SELECT uid, CAST("timestamp" AS DATE) FROM a),
+u AS (SELECT uid, day, min(day) OVER (PARTITION BY uid) AS cohort FROM e),
+n AS (SELECT cohort, day - cohort AS day_number, count(*) AS users FROM u GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m-%d') AS cohort_day, CAST(day_number AS INT) AS day_number, users,
+       max(users) OVER (PARTITION BY cohort) AS cohort_users, users / max(users) OVER (PARTITION BY cohort) AS share
+FROM n
+"""
+
+
+def click_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users who first clicked on a day were active on each later day, over history and stream.
+
+    Repeated clicks of a user and day are dropped before anything is
+    shuffled, and a user's days are gathered as one small set of numbers.
+    """
+    day = F.floor(F.unix_millis("at") / 86_400_000).cast("int")
+    hist = read_table(spark, data_dir, "t_click").where(F.col("uid").isNotNull()).select("uid", F.col("event_time").alias("at"))
+    events = hist.union(_accepted(spark, data_dir).select("uid", F.col("timestamp").alias("at")))
+    days = events.groupBy("uid").agg(F.collect_set(day).alias("days")).select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    active = days.groupBy("first", (F.col("day") - F.col("first")).alias("day_number")).agg(F.count(F.lit(1)).alias("users"))
+    everyone = F.max("users").over(Window.partitionBy("first"))
+    return active.select(F.date_from_unix_date("first").cast("string").alias("cohort_day"), "day_number", "users",
+                         everyone.alias("cohort_users"), (F.col("users") / everyone).alias("share"))
+
+
+SPACE = "' \t\n\r' || chr(11) || chr(12)"
+CLICK_OS_SWITCHES_SQL = f"""
+WITH {DECODED_SQL},
+msg AS (SELECT "offset", uid, lower(trim(os_type, {SPACE})) AS os, make_timestamp(event_time * 1000) AS at FROM a WHERE event_time IS NOT NULL),
+l AS (SELECT msg."offset", max(ROW(k.event_time, k.id, lower(trim(k.os_type, {SPACE})))) AS last
+      FROM msg JOIN t_click k ON k.uid = msg.uid AND k.os_type IS NOT NULL AND k.event_time < msg.at GROUP BY 1)
+SELECT msg."offset", uid, os, last[3] AS last_os, last[1] AS last_click_time, os <> last[3] AS switched
+FROM msg LEFT JOIN l ON l."offset" = msg."offset"
+"""
+
+
+def click_os_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's operating system beside that of the user's last warehouse click before it.
+
+    Clicks and messages are laid in one order and the last click is carried
+    forward: within each hour of a user, and from hour to hour by one row for
+    each, so a busy user's events are spread over many tasks.
+    """
+    def hour(at):
+        return F.floor(at / 3_600_000_000).alias("hour")
+
+    os_type = F.lower(F.regexp_replace("os_type", r"^\s+|\s+$", ""))
+    clicks = read_table(spark, data_dir, "t_click").where("os_type IS NOT NULL AND uid IS NOT NULL").withColumn(
+        "at", F.unix_micros("event_time"))
+    click = F.struct("at", "id", os_type.alias("os"))
+    clicks = clicks.select("uid", hour(F.col("at")), "at", F.lit(None).cast("bigint").alias("offset"),
+                           F.lit(None).cast("string").alias("os"), click.alias("click"))
+    messages = _accepted(spark, data_dir).where("event_time IS NOT NULL").withColumn("at", F.col("event_time") * 1000)
+    messages = messages.select("uid", hour(F.col("at")), "at", "offset", os_type.alias("os"),
+                               F.lit(None).cast(clicks.schema["click"].dataType).alias("click"))
+    events = clicks.union(messages)
+    by_hour = events.groupBy("uid", "hour").agg(F.max("click").alias("latest"))
+    earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_hour.select("uid", "hour", F.max("latest").over(earlier).alias("carried"))
+    before = Window.partitionBy("uid", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    found = events.withColumn("last", F.max("click").over(before)).where("offset IS NOT NULL").join(carried, ["uid", "hour"])
+    last = F.coalesce("last", "carried")
+    return found.select("offset", "uid", "os", last["os"].alias("last_os"), F.timestamp_micros(last["at"]).alias("last_click_time"),
+                        (F.col("os") != last["os"]).alias("switched"))
+
+
+def suspicious_click_users(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
+    """Score users by how machine-like they click, and flag those above ``threshold``.
+
+    Three habits are measured over history and stream. ``hours_a_day``: hours
+    with clicks on an active day; people sleep. ``same_second``: share of
+    events in the user's commonest second of the minute, as timers leave it.
+    ``same_count``: share of the commonest click count. Shares are taken of
+    the events plus 20, so that a few events prove nothing.
+
+    A habit scores by its distance above the median of all users, in robust
+    standard deviations: quartiles from KLL sketches, which tasks fill on
+    their own and merge. The number of clicks does not count, so busy people
+    are not suspicious for being busy. ``score`` is the sum.
+    """
+    hist = read_table(spark, data_dir, "t_click").where(F.col("uid").isNotNull()).select(
+        "uid", F.unix_seconds("event_time").alias("at"), "click_count")
+    live = _accepted(spark, data_dir).where("event_time IS NOT NULL").select(
+        "uid", F.floor(F.col("event_time") / 1000).alias("at"), "click_count")
+    values = {"hour": F.floor(F.col("at") / 3600), "second": F.pmod("at", F.lit(60)), "count": F.coalesce("click_count", F.lit(-1))}
+    habits = F.array(*[F.struct(F.lit(k).alias("habit"), v.cast("bigint").alias("value")) for k, v in values.items()])
+    counts = (hist.union(live).select("uid", F.inline(habits)).groupBy("uid", "habit", "value").agg(F.count(F.lit(1)).alias("n")))
+
+    def of(habit, column):
+        return F.when(F.col("habit") == habit, column)
+
+    users = materialize(counts.groupBy("uid").agg(
+        F.sum(of("hour", F.col("n"))).alias("events"),
+        (F.count(of("hour", F.col("n"))) / F.size(F.collect_set(of("hour", F.floor(F.col("value") / 24))))).alias("hours_a_day"),
+        F.max(of("second", F.col("n"))).alias("second"), F.max(of("count", F.col("n"))).alias("count"),
+    ).select("uid", "events", "hours_a_day", (F.col("second") / (F.col("events") + 20)).alias("same_second"),
+             (F.col("count") / (F.col("events") + 20)).alias("same_count")))
+    names = ["hours_a_day", "same_second", "same_count"]
+    quartiles = users.agg(*[F.kll_sketch_agg_double(n).alias(n) for n in names]).select(
+        *[F.when(F.kll_sketch_get_n_double(n) > 0, F.kll_sketch_get_quantile_double(n, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+          .alias(n) for n in names]).first()
+    score = F.lit(0.0)
+    for n in names:
+        low, middle, high = quartiles[n] or (0.0, 0.0, 0.0)
+        score += F.greatest(F.lit(0.0), (F.col(n) - middle) / max((high - low) / 1.349, 0.01))
+    return users.withColumn("score", score).withColumn("suspicious", F.col("score") > threshold)

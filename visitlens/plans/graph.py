@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from visitlens.operators import graph as g
 from visitlens.operators import iterative
+from visitlens.operators.communities import communities
+from visitlens.operators.similarity import most_similar
 from visitlens.session import partitions_for, run_folder
 from visitlens.sources.tables import read_table, write_table, write_text_lines
 
@@ -436,3 +438,29 @@ def follow_back_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     fb = F.coalesce("followed_back", F.lit(0)).cast("bigint")
     return followers.join(per_id, "id", "left").select(
         "id", "followers", fb.alias("followed_back"), (fb / F.col("followers")).cast("double").alias("back_rate"))
+
+
+SIMILAR_ACCOUNTS_SQL = f"""
+WITH {PATHS_SQL},
+n AS (SELECT dst AS id, count(*) AS n FROM g GROUP BY dst),
+pairs AS (SELECT a.dst AS id, b.dst AS similar_id, count(*) AS shared FROM g a JOIN g b ON a.src = b.src AND a.dst <> b.dst
+      GROUP BY 1, 2 HAVING count(*) >= 2),
+s AS (SELECT q.*, q.shared / (x.n + y.n - q.shared) AS similarity
+      FROM pairs q JOIN n x ON x.id = q.id JOIN n y ON y.id = q.similar_id)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY similarity DESC, similar_id) AS INT) AS rank,
+       similar_id, shared, similarity
+FROM s QUALIFY rank <= 5
+"""
+
+
+def similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five accounts whose followers overlap most with those of each account."""
+    edges = _graph(spark, data_dir)
+    return most_similar(edges.select(F.col("dst").alias("id"), F.col("src").alias("member")))
+
+
+def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tightly knit communities of the follow graph: ``id, community, size``, and the ``modularity`` of the division."""
+    found, modularity = communities(_graph(spark, data_dir, reused=True))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "community").select("id", "community", "size", F.lit(modularity).alias("modularity"))

@@ -446,3 +446,43 @@ def new_visitors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("visitors"),
         F.count(F.when(F.col("hour") == F.col("first_hour"), 1)).alias("new_visitors"),
         F.count(F.when(F.col("hour") != F.col("first_hour"), 1)).alias("returning_visitors"))
+
+
+def next_query_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five queries that most visitors searched next, within half an hour, for each query.
+
+    A visitor's lines are put in order in two steps, so that nobody's whole
+    history is sorted at once: lines of the same second, then the first and
+    last query of each second, of which a day has 86,400.
+    """
+    v = _timed_visits(spark, data_dir).where(F.size("f") >= 3)
+    v = v.select(F.get("f", 1).alias("uid"), seconds_of_day(F.get("f", 0)).alias("sec"), "line_id",
+                 normalized_query(F.get("f", 2)).alias("query")).where(F.col("query").isNotNull())
+    v = materialize(v)
+    before = F.lag("query").over(Window.partitionBy("uid", "sec").orderBy("line_id"))
+    within = v.select("uid", before.alias("query"), F.col("query").alias("next_query"))
+    seconds = v.groupBy("uid", "sec").agg(F.min_by("query", "line_id").alias("first"), F.max_by("query", "line_id").alias("last"))
+    w = Window.partitionBy("uid").orderBy("sec")
+    across = (seconds.select("uid", F.lag("last").over(w).alias("query"), F.col("first").alias("next_query"),
+                             (F.col("sec") - F.lag("sec").over(w)).alias("gap"))
+              .where("gap <= 1800").drop("gap"))
+    steps = within.union(across).where("query != next_query").distinct()
+    users = steps.groupBy("query", "next_query").agg(F.count(F.lit(1)).alias("users"))
+    order = Window.partitionBy("query").orderBy(F.desc("users"), "next_query")
+    return (users.withColumn("rank", F.row_number().over(order)).where("rank <= 5")
+            .select("query", "rank", "next_query", "users"))
+
+
+def visitor_hour_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors that any two hours of the day have in common, from one sketch per hour.
+
+    Theta sketches of 2^16 values can be intersected, with an error of about
+    0.4 % of the visitors of both hours. After the single scan, only 24 rows are left.
+    """
+    s = _split(spark, data_dir).where(F.get("f", 0).rlike("^([01][0-9]|2[0-3]):") & (F.length(F.get("f", 1)) > 0))
+    hours = s.groupBy(F.substring(F.get("f", 0), 1, 2).alias("hour")).agg(F.theta_sketch_agg(F.get("f", 1), 16).alias("visitors"))
+    all_hours = hours.agg(F.sort_array(F.collect_list(F.struct("hour", "visitors"))).alias("h"))
+    pairs = all_hours.select("h", F.posexplode("h").alias("k", "a")).select(
+        "a", F.explode(F.slice("h", F.col("k") + 2, F.size("h"))).alias("b"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("a.visitors", "b.visitors"))
+    return pairs.select(F.col("a.hour").alias("hour_a"), F.col("b.hour").alias("hour_b"), shared.cast("double").alias("overlap_estimate"))
