@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import given, plain_lower, stored
+from visitlens.llm.tables import briefly_stored, given, plain_lower, stored
 from visitlens.sources.tables import read_table
 
 PHRASE = 10  # words
@@ -91,8 +91,8 @@ def overlaps(documents: DataFrame, items: DataFrame, text: str = "text", key: st
     phrases, owners = phrases_of(items, text, key)
     rarest = stored(rarest_terms(phrases, documents), "rarest-terms")
     tokens = documents.select("row", F.posexplode("words").alias("at", "term"))
-    postings = stored(tokens.join(rarest.select("term").distinct(), "term", "left_semi"), "postings")
-    met = stored(intersected(postings, rarest), "phrase-candidates")
+    with briefly_stored(tokens.join(rarest.select("term").distinct(), "term", "left_semi"), "postings") as postings:
+        met = stored(intersected(postings, rarest), "phrase-candidates")
 
     exact = met.where("apart = 0 AND start >= 0").join(phrases, "phrase").groupBy("row").agg(
         F.collect_list(F.struct("phrase", "start", "words")).alias("maybe"))
@@ -120,7 +120,7 @@ def split_into_words(docs: DataFrame, text: str = "text", *carried: str) -> Data
 def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no phrase of any item, as they are."""
     documents = split_into_words(docs, text)
-    hit = overlaps(documents, items).where("n_hit > 0")
+    hit = stored(overlaps(documents, items).where("n_hit > 0").select("row"), "contaminated")
     return documents.join(hit, "row", "left_anti").select("doc.*")
 
 
