@@ -441,3 +441,57 @@ def suspicious_click_users(spark: SparkSession, data_dir: str, threshold: float
         low, middle, high = quartiles[n] or (0.0, 0.0, 0.0)
         score += F.greatest(F.lit(0.0), (F.col(n) - middle) / max((high - low) / 1.349, 0.01))
     return users.withColumn("score", score).withColumn("suspicious", F.col("score") > threshold)
+
+
+CLICK_RETRY_OVERCOUNT_SQL = f"""
+WITH {DECODED_SQL},
+v AS (SELECT value, uid, click_count, count(*) AS n FROM a GROUP BY ALL)
+SELECT uid, CAST(sum(n - 1) AS BIGINT) AS repeats, CAST(sum((n - 1) * click_count) AS BIGINT) AS extra_clicks,
+       CAST(sum(n * click_count) AS BIGINT) AS total_clicks
+FROM v GROUP BY uid HAVING max(n) > 1
+"""
+
+
+def click_retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user's click total is inflated by messages that were sent more than once.
+
+    Messages with exactly the same value are one event. Users without repeats give no row.
+    """
+    events = _accepted(spark, data_dir).groupBy("value", "uid", "click_count").agg(F.count(F.lit(1)).alias("n"))
+    again = F.col("n") - 1
+    return (events.groupBy("uid").agg(F.sum(again).alias("repeats"), F.sum(again * F.col("click_count")).alias("extra_clicks"),
+                                      F.sum(F.col("n") * F.col("click_count")).alias("total_clicks"))
+            .where("repeats > 0"))
+
+
+CLICK_SESSIONS_BY_OS_SQL = f"""
+WITH {DECODED_SQL},
+o AS (SELECT uid, lower(trim(os_type, {SPACE})) AS os, event_time, click_count FROM a WHERE event_time IS NOT NULL),
+g AS (SELECT *, event_time - lag(event_time) OVER w > 300000 AS gap FROM o WINDOW w AS (PARTITION BY uid, os ORDER BY event_time)),
+n AS (SELECT *, sum(CASE WHEN gap THEN 1 ELSE 0 END) OVER (PARTITION BY uid, os ORDER BY event_time) AS session FROM g),
+s AS (SELECT uid, os, count(*) AS messages, sum(click_count) AS clicks, max(event_time) - min(event_time) AS length
+      FROM n GROUP BY uid, os, session)
+SELECT os, count(*) AS sessions, count(DISTINCT uid) AS users, CAST(sum(messages) AS BIGINT) AS messages,
+       CAST(sum(clicks) AS BIGINT) AS clicks, avg(length) AS mean_session_ms
+FROM s GROUP BY os
+"""
+
+
+def click_sessions_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click sessions per operating system: how many, by how many users, and how long; gaps are over 5 minutes.
+
+    Events of one minute always share a session, so they are summed up
+    first, and ordering a busy user's events takes one row a minute.
+    """
+    events = _accepted(spark, data_dir).where("event_time IS NOT NULL")
+    os_name = F.lower(F.regexp_replace("os_type", r"^\s+|\s+$", ""))
+    minutes = events.groupBy("uid", os_name.alias("os"), F.floor(F.col("event_time") / 60_000).alias("minute")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("messages"),
+        F.sum("click_count").alias("clicks"))
+    w = Window.partitionBy("uid", "os").orderBy("minute")
+    starts = minutes.withColumn("new", (F.col("first") - F.lag("last").over(w) > 300_000).cast("int"))
+    sessions = (starts.withColumn("session", F.coalesce(F.sum("new").over(w), F.lit(0))).groupBy("uid", "os", "session")
+                .agg(F.sum("messages").alias("messages"), F.sum("clicks").alias("clicks"), (F.max("last") - F.min("first")).alias("length")))
+    return sessions.groupBy("os").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("uid").alias("users"), F.sum("messages").alias("messages"),
+        F.sum("clicks").alias("clicks"), F.avg("length").alias("mean_session_ms"))
