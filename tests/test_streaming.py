@@ -250,3 +250,43 @@ def test_session_gap_boundaries(spark, table_dir):
     norm = [(u, a.replace(tzinfo=None) if a.tzinfo else a, b.replace(tzinfo=None) if b.tzinfo else b, m, c)
             for u, a, b, m, c in got]
     assert norm == want
+
+
+def _in_steps(spark, tmp_path, rows, cuts, start, result):
+    """The result of a stream that gets its messages file by file and is stopped and restarted after each."""
+    out = str(tmp_path / f"steps{len(cuts)}")
+    for k, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+        path = f"{out}/topic/{k}"
+        spark.createDataFrame(rows[a:b], MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
+        await_all([start(_topic_stream(spark, out + "/topic"), out + "/sink", out + "/ck")])
+    return sorted(tuple(r) for r in result(spark, out + "/sink").collect())
+
+
+def _clicks(seen):
+    """Invented clicks, one for each ``(hours after the start, user, topic)``."""
+    return [(n, topic, 0, T0 + dt.timedelta(hours=h), None, f'{{"uid":"{uid}","click_count":{n + 1}}}')
+            for n, (h, uid, topic) in enumerate(seen)]
+
+
+def test_silence_alerts_any_split(spark, tmp_path):
+    rows = _clicks([(h, uid, "user_click") for h, uid in
+                    [(0, "a"), (1, "b"), (1, "b"), (24, "a"), (25, "c"), (49, "c"), (49.5, "b"), (73.4, "c"), (73.5, "c")]])
+    run = lambda m, sink, ck: sc.start_silence_alerts(m, sink, ck, DRAIN)
+    at = lambda h: (T0 + dt.timedelta(hours=h)).replace(tzinfo=None)
+    naive = lambda found: [(u, t.astimezone(dt.timezone.utc).replace(tzinfo=None), c) for u, t, c in found]
+    want = [("a", at(24), 5), ("b", at(1), 5), ("b", at(49.5), 12), ("c", at(49), 11)]
+    for cuts in ([], [4], [1, 2, 3, 5, 6, 7, 8]):
+        assert naive(_in_steps(spark, tmp_path, rows, cuts, run, sc.silence_alerts)) == want
+
+
+def test_topic_switches_any_split(spark, tmp_path):
+    minute = 1 / 60
+    rows = _clicks([(0, "a", "user_click"), (minute, "a", "user_click"), (6 * minute, "a", "user_click_app"), (6 * minute, "a", "user_click"),
+                    (7 * minute, "b", "user_click"), (11.1 * minute, "a", "user_click"), (12.1 * minute, "b", "user_click_app")])
+
+    def run(messages, sink, ck):
+        return sc.start_topic_switches(messages.where("topic = 'user_click'"), messages.where("topic = 'user_click_app'"), sink, ck, DRAIN)
+
+    for cuts in ([], [3], [1, 2, 3, 4, 5, 6]):
+        found = _in_steps(spark, tmp_path, rows, cuts, run, sc.topic_switches)
+        assert [(r[0], r[4]) for r in found] == [(2, 1), (3, 2)]

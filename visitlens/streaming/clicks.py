@@ -6,7 +6,7 @@ Decoding and acceptance are the same as in the batch jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -196,6 +196,72 @@ def hourly_users_result(spark: SparkSession, sink: str, checkpoint: str) -> Data
     return closed.unionByName(open_rows)
 
 
+SILENCE = "24 hours"
+
+
+def start_silence_alerts(messages: DataFrame, sink: str, checkpoint: str,
+                         trigger: str = LIVE, conf: dict[str, str] | None = None) -> StreamingQuery:
+    """Append an alert once a user has sent no clicks for 24 hours.
+
+    A user's messages up to a silence are one session of arrival time. It
+    closes when an accepted message of anyone arrives 24 hours after its last
+    one, so the alert doesn't wait for the user's return. State is one row for
+    each user who isn't silent.
+    """
+    arrivals = fc.accepted(_decoded(messages)).withWatermark("timestamp", "0 seconds")
+    spells = arrivals.groupBy("uid", F.session_window("timestamp", SILENCE)).agg(
+        F.max("timestamp").alias("last_seen"), F.sum("click_count").cast("bigint").alias("clicks"))
+    return start(spells.select("uid", "last_seen", "clicks").writeStream.outputMode("append").format("parquet")
+                 .option("path", sink), checkpoint, trigger, conf)
+
+
+def silence_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """All alerts so far: ``uid, last_seen, clicks``, the clicks counted from the user's first message on."""
+    alerts = spark.read.schema("uid string, last_seen timestamp, clicks bigint").parquet(sink)
+    so_far = Window.partitionBy("uid").orderBy("last_seen")
+    return alerts.withColumn("clicks", F.sum("clicks").over(so_far))
+
+
+SWITCH_MINUTES = 5
+
+
+def start_topic_switches(one: DataFrame, other: DataFrame, sink: str, checkpoint: str,
+                         trigger: str = LIVE, conf: dict[str, str] | None = None) -> StreamingQuery:
+    """Append pairs of messages that a user sent to two topics within five minutes.
+
+    Each topic is a stream with a watermark of its own, so either may run
+    ahead, and messages that can have no partner any more leave the state.
+    Partners are sought by user and stretch of five minutes: a busy user's
+    messages are spread over many tasks.
+    """
+    def side(messages: DataFrame, name: str, stretches: list[int]) -> DataFrame:
+        stretch = F.floor(F.unix_seconds("timestamp") / (60 * SWITCH_MINUTES))
+        return (fc.accepted(_decoded(messages)).withWatermark("timestamp", WATERMARK)
+                .select("uid", F.explode(F.array(*[stretch + k for k in stretches])).alias("stretch"),
+                        F.col("timestamp").alias(f"{name}_arrival"), F.col("offset").alias(f"{name}_offset"),
+                        F.col("topic").alias(f"{name}_topic")))
+
+    near = F.expr(f"a_arrival >= b_arrival - INTERVAL {SWITCH_MINUTES} MINUTES AND "
+                  f"a_arrival <= b_arrival + INTERVAL {SWITCH_MINUTES} MINUTES")
+    a, b = side(one, "a", [0]), side(other, "b", [-1, 0, 1])
+    met = a.join(b.withColumnsRenamed({"uid": "b_uid", "stretch": "b_stretch"}),
+                 (F.col("uid") == F.col("b_uid")) & (F.col("stretch") == F.col("b_stretch")) & near)
+    message = lambda x: F.struct(*[F.col(f"{x}_{n}").alias(n) for n in ("arrival", "offset", "topic")])
+    pairs = met.select("uid", F.greatest(message("a"), message("b")).alias("later"), F.least(message("a"), message("b")).alias("earlier"))
+    out = pairs.select("later.offset", "uid", "later.topic", "later.arrival", F.col("earlier.offset").alias("previous_offset"),
+                       F.col("earlier.arrival").alias("previous_arrival"))
+    return start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, trigger, conf)
+
+
+def topic_switches(spark: SparkSession, sink: str) -> DataFrame:
+    """Each message that follows one in the other topic, with the last such one before it."""
+    pairs = spark.read.schema("offset bigint, uid string, topic string, arrival timestamp, "
+                              "previous_offset bigint, previous_arrival timestamp").parquet(sink)
+    last = F.max(F.struct("previous_arrival", "previous_offset")).alias("last")
+    return pairs.groupBy("offset", "uid", "topic", "arrival").agg(last).select(
+        "offset", "uid", "topic", "arrival", "last.previous_offset", "last.previous_arrival")
+
+
 def start_load_click_table(messages: DataFrame, table: str, checkpoint: str,
                            trigger: str = LIVE) -> StreamingQuery:
     """Append accepted messages to the click table (partitioned by dt), merging on id.
