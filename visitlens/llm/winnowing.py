@@ -1,10 +1,11 @@
 """Document fingerprints by winnowing.
 
-Every run of eight characters is hashed, white space left out, and of every
-eight hashes in a row the smallest is kept with its position, the rightmost if
-several are equal. Two texts that share a passage of fifteen characters
-therefore share a mark, wherever the passage stands and whether or not its
-script puts spaces between words.
+Every run of three pieces of a text is hashed from the hashes of its pieces,
+and of every three hashes in a row the smallest is kept with its position, the
+rightmost if several are equal. A piece is a word, or up to eight characters of
+a longer one; in scripts that put no spaces between words it is a character.
+Two texts that share five pieces in a row therefore share a mark, wherever the
+passage stands.
 """
 
 from __future__ import annotations
@@ -12,52 +13,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import given, stored
+from visitlens.llm.tables import given
 from visitlens.session import partitions_for
 from visitlens.sources.tables import read_table
 
-GRAM = 8  # characters in a hashed run
-SPAN = 8  # consecutive runs of which one is kept; a power of two
+GRAM = 3  # pieces in a hashed run
+SPAN = 3  # consecutive runs of which one is kept
+# From Thai on, the scripts of Unicode mostly write words without spaces.
+PIECE = r"[^\s\u0e00-\x{10ffff}]{1,8}|[\u0e00-\x{10ffff}&&\S]"
 _PLACES = (1 << 31) - 1
 
 
 def marks(text: Column) -> Column:
-    """The marks of a text, in the order of their windows: 32 bits of a run's hash, then its position from the end of the scale.
+    """The marks of a text, in the order of their windows: 31 bits of a run's hash, then its position from the end of the scale.
 
     A larger position makes a smaller number, so that the minimum of a window
-    is the rightmost of equal hashes. A text shorter than a run is one run;
-    one of white space only, or NULL, has no marks.
+    is the rightmost of equal hashes. A text of fewer pieces than a run is one
+    run; one of white space only, or NULL, has no marks.
     """
-    letters = F.regexp_replace(text, r"\s+", "")
-    runs = lambda t: F.when(F.char_length(t) < GRAM, F.filter(F.array(t), lambda x: x != "")).otherwise(
-        F.regexp_extract_all(t, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1))
-    least = F.transform(given(letters, runs), lambda run, k: F.shiftrightunsigned(F.xxhash64(run), 32) * F.lit(1 << 31) + (F.lit(_PLACES) - k))
-    short = lambda r: F.filter(F.array(F.array_min(r)), lambda m: m.isNotNull())
-    for width in [1 << k for k in range(SPAN.bit_length() - 1)]:  # the minimum of twice as many runs each time
-        least = given(least, lambda r: F.when(F.size(r) <= width, short(r)).otherwise(F.zip_with(
-            F.slice(r, 1, F.size(r) - width), F.slice(r, width + 1, F.size(r)), lambda a, b: F.least(a, b))))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), 0), lambda piece: F.xxhash64(piece))
+    whole = lambda found, width: F.slice(found, 1, F.greatest(F.size(found) - (width - 1), F.least(F.size(found), F.lit(1))))
+    run = lambda own, k: F.shiftrightunsigned(F.xxhash64(*(F.get(own, k + n) for n in range(GRAM))), 33)
+    runs = given(pieces, lambda own: F.transform(whole(own, GRAM), lambda _, k: run(own, k) * F.lit(1 << 31) + (F.lit(_PLACES) - k)))
+    least = given(runs, lambda own: F.transform(whole(own, SPAN), lambda first, k: F.least(first, *(F.get(own, k + n) for n in range(1, SPAN)))))
     return F.coalesce(F.array_distinct(least), F.array().cast("array<bigint>"))
 
 
 def hashes(found: Column) -> Column:
     """The hashes of marks, without their positions."""
-    return F.transform(found, lambda m: F.shiftright(m, 31))
+    return F.transform(found, lambda m: F.shiftright(m, 31).cast("int"))
 
 
 def positions(found: Column) -> Column:
-    """Where the runs behind the marks begin, in characters that aren't white space."""
+    """Where the runs behind the marks begin, in pieces."""
     return F.transform(found, lambda m: F.lit(_PLACES) - m.bitwiseAND(F.lit(_PLACES)))
 
 
 def written(found: Column) -> Column:
-    """A fingerprint as text: eight hexadecimal digits for each mark's hash."""
-    return F.array_join(F.transform(hashes(found), lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    """A fingerprint as text: eight hexadecimal digits for each of the hashes ``found``."""
+    return F.array_join(F.transform(found, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of distinct hashes that two fingerprints have in common, from 0 to 1; 1 if neither has any."""
-    both = F.size(F.array_union(hashes(a), hashes(b)))
-    return F.when(both == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(hashes(a), hashes(b))) / both)
+    both = F.size(F.array_union(a, b))
+    return F.when(both == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / both)
 
 
 def with_next(docs: DataFrame, key: str, parts: int) -> DataFrame:
@@ -94,13 +94,13 @@ def edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = max(partitions_for(docs, 8 << 20), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    pairs = with_next(docs.withColumn("marks", marks(F.col("text"))), "doc_id", parts)
+    pairs = with_next(docs.withColumn("marks", hashes(marks(F.col("text")))), "doc_id", parts)
     size = F.char_length("own.text")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.left("own.text", size - third), F.left("next.text", third))
     both = pairs.select("own.doc_id", size.cast("long").alias("n_chars"), F.col("own.marks").alias("marks"),
                         F.col("next.marks").alias("next_marks"), edited.alias("edited"))
-    both = both.select("*", F.explode(F.array(marks(F.col("edited")))).alias("edited_marks"))  # computed once
+    both = both.select("*", F.explode(F.array(hashes(marks(F.col("edited"))))).alias("edited_marks"))  # computed once
     return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), written(F.col("marks")).alias("fingerprint"),
                        written(F.col("edited_marks")).alias("edited_fingerprint"),
                        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
