@@ -159,7 +159,7 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                     yield _batch(rows, names)
 
     files = archives.select("path")
-    return files.repartition(F.col("path")).mapInArrow(read, schema)
+    return files.repartition(max(1, files.count())).mapInArrow(read, schema)  # as many tasks as archives
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
