@@ -108,8 +108,9 @@ def _draw(kind: Column, own: Column, secret: str, attempt: int) -> Column:
 def distinct_surrogates(units: DataFrame, secret: str) -> DataFrame:
     """``kind, id, surrogate`` of each of the distinct ``units(kind, id)``; no two of a kind are equal, or equal an id."""
     done, left, attempt = None, units, 0
+    tasks = units.sparkSession.sparkContext.defaultParallelism  # units are small, but drawing is slow
     while done is None or not left.isEmpty():
-        drawn = left.withColumn("surrogate", _draw(F.col("kind"), F.col("id"), secret, attempt))
+        drawn = left.repartition(tasks, "id").withColumn("surrogate", _draw(F.col("kind"), F.col("id"), secret, attempt))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("id").alias("id"))
         taken = units.select("kind", F.col("id").alias("surrogate"))
         if done is not None:
