@@ -175,7 +175,8 @@ def learn(docs: DataFrame, text: str = "text", language: str = "lang", key: str
 
     Documents are drawn by a hash of their id from those that aren't held
     out, and ``excerpts`` stretches spread over each are used. So the sample
-    is bounded by these figures whatever the size of ``docs``.
+    is bounded by these figures whatever the size of ``docs``. Only the last
+    draw of each language goes to the executors, so no text is shuffled.
     """
     labelled = docs.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"),
                            F.xxhash64(F.lit("sample"), key).alias("draw"), is_held_out(F.col(key)).alias("held_out"))
@@ -185,7 +186,7 @@ def learn(docs: DataFrame, text: str = "text", language: str = "lang", key: str
     last = drawn.groupBy("language").agg(F.max("draw").alias("last"))
     place = lambda k: (k * F.char_length("text") / excerpts).cast("int") + 1
     stretches = F.transform(F.sequence(F.lit(0), F.lit(excerpts - 1)), lambda k: F.substring("text", place(k), F.lit(STEPS)))
-    rows = (labelled.join(last, "language").where(F.col("draw") <= F.col("last"))
+    rows = (labelled.join(F.broadcast(last), "language").where(F.col("draw") <= F.col("last"))
             .select("language", F.explode(F.array_distinct(stretches)).alias("text")).where("text != ''")
             .orderBy("language", "text").collect())
     if not rows:
