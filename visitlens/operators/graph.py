@@ -262,7 +262,7 @@ def best_two_hop(edges: DataFrame, top: int, weights: DataFrame | None = None,
             .select("id", "rank", "candidate", "common", "score"))
 
 
-def friend_of_friend(edges: DataFrame, top: int, hub_out_degree: int = 1000) -> DataFrame:
+def friend_of_friend(edges: DataFrame, top: int, hub_out_degree: int = 100_000) -> DataFrame:
     """Per id, the ``top`` candidates by number of shared middle accounts (see :func:`best_two_hop`)."""
     best = best_two_hop(edges, top, hub_out_degree=hub_out_degree)
     return best.select("id", "rank", "candidate", F.col("common").alias("score"))
