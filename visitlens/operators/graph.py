@@ -10,6 +10,7 @@ without storing them.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,61 +173,20 @@ def two_hop(edges: DataFrame) -> DataFrame:
     return a.join(b, "w", "inner")
 
 
-def reach_within_two(edges: DataFrame, hub_out_degree: int = 1000) -> DataFrame:
+def reach_within_two(edges: DataFrame, hub_out_degree: int = 100_000) -> DataFrame:
     """``id, direct, reach``: distinct out-neighbours and ids reachable in one or two hops.
 
-    Paths through an ordinary middle account are enumerated. Accounts with
-    at least ``hub_out_degree`` out-links (hubs) are not expanded per
-    follower: the ids reached through hubs depend only on which hubs a user
-    follows (its signature), so the size of that union is computed once
-    per distinct signature. Per user, reach = |hub union| - [user in it]
-    + |other reached ids not in the hub union|, the last term found by
-    semi-joins against the user's own hubs, never by listing all
-    follower x followee pairs of a hub.
+    Every id counts as its own middle account, so that direct targets are
+    met like all others. The reached ids are counted in tiles and never
+    listed; ``hub_out_degree`` out-links of one account may be in a tile.
     """
-    plain_uw, hub_uw, out_edges, hub_edges, sig = _hub_split(edges, hub_out_degree)
-    # Ids reached directly or through ordinary accounts (never the user itself).
-    other = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-             .union(plain_uw.join(out_edges, "w").select("u", "v"))
-             .where(F.col("u") != F.col("v")).distinct())
-    direct = edges.groupBy(F.col("src").alias("u")).agg(F.count(F.lit(1)).alias("direct"))
-    if hub_uw is None:
-        reached = other.groupBy("u").agg(F.count(F.lit(1)).alias("reach"))
-        return direct.join(reached, "u").select(F.col("u").alias("id"), "direct", "reach")
-    # The hub union per distinct signature.
-    sig_sizes = (sig.select("sig").distinct().select("sig", F.explode("sig").alias("w"))
-                 .join(hub_edges, "w").select("sig", "v").distinct()
-                 .groupBy("sig").agg(F.count(F.lit(1)).alias("a")))
-    # Users that one of their hubs follows back sit in their own hub union.
-    in_own = (hub_uw.join(out_edges.select("w", F.col("v").alias("u")), ["w", "u"], "left_semi")
-              .select("u").distinct().select("u", F.lit(1).alias("own")))
-    covered = (other.join(hub_uw, "u").join(hub_edges, ["w", "v"], "left_semi").select("u", "v").distinct())
-    rest = other.join(covered, ["u", "v"], "left_anti").groupBy("u").agg(F.count(F.lit(1)).alias("b"))
-    per_user = (direct.join(sig, "u", "left").join(sig_sizes, "sig", "left").join(in_own, "u", "left")
-                .join(rest, "u", "left"))
-    reach = (F.coalesce("a", F.lit(0)) - F.coalesce("own", F.lit(0)) + F.coalesce("b", F.lit(0))).cast("bigint")
-    return per_user.select(F.col("u").alias("id"), "direct", reach.alias("reach"))
-
-
-def _hub_split(edges: DataFrame, hub_out_degree: int):
-    """Follow links split by whether the followed account is a hub (>= ``hub_out_degree`` out-links).
-
-    Returns ``(plain_uw, hub_uw, out_edges, hub_edges, sig)``: links to ordinary
-    and to hub accounts as (u, w), all out-links and hub out-links as (w, v),
-    and each user's sorted array of followed hubs as (u, sig); ``hub_uw`` is
-    None when the graph has no hub (checked with one small aggregate).
-    """
-    out_deg = edges.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("dout"))
-    hubs = out_deg.where(F.col("dout") >= hub_out_degree).select("w", F.lit(True).alias("hub"))
-    out_edges = edges.select(F.col("src").alias("w"), F.col("dst").alias("v"))
-    if not hubs.take(1):
-        return edges.select(F.col("src").alias("u"), F.col("dst").alias("w")), None, out_edges, None, None
-    uw = edges.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(hubs, "w", "left")
-    hub_uw = uw.where(F.col("hub").isNotNull()).select("u", "w")
-    plain_uw = uw.where(F.col("hub").isNull()).select("u", "w")
-    hub_edges = out_edges.join(hubs.select("w"), "w", "left_semi")
-    sig = hub_uw.groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("sig"))
-    return plain_uw, hub_uw, out_edges, hub_edges, sig
+    followed = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    selves = edges.select(F.col("src").alias("a"), F.col("src").alias("b")).distinct()
+    counts, names = through_middles(followed.union(selves), followed, lambda met: {"number": met.sources, "reach": np.diff(met.bounds)},
+                                    "number int, reach long", most_of_one=hub_out_degree)
+    reach = counts.groupBy("number").agg(F.sum("reach").alias("reach")).join(names, "number")
+    direct = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("direct"))
+    return direct.join(reach, "id").select("id", "direct", "reach")
 
 
 def best_two_hop(edges: DataFrame, top: int, weights: DataFrame | None = None,
@@ -248,7 +208,7 @@ def best_two_hop(edges: DataFrame, top: int, weights: DataFrame | None = None,
     if weights is not None:
         followed = followed.join(weights.select(F.col("w").alias("b"), F.col("weight").cast("double")), "b", "left").select("a", "b", "weight")
 
-    def candidates(met: Met) -> dict:
+    def candidates(met: Met) -> dict[str, np.ndarray]:
         score = met.shared if met.weight is None else met.weight
         at, owner = best(score, met.bounds, top)
         return {"u": met.sources[owner], "v": met.targets[at], "common": met.shared[at], "score": score[at].astype(float)}
