@@ -1,62 +1,33 @@
-"""The most similar sets by shared members: an exact join that never lists all pairs of a broad member's sets."""
+"""The most similar sets by shared members: an exact join whose pairs are compared in tiles and never stored."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.session import materialize
+from visitlens.operators.tiles import Met, best, through_middles
 
 
-def most_similar(members: DataFrame, top: int = 5, common: int = 2, broad: int = 100) -> DataFrame:
+def most_similar(members: DataFrame, top: int = 5, common: int = 2, broad: int = 100_000) -> DataFrame:
     """Each set's ``top`` partners by Jaccard similarity: ``id, rank, similar_id, shared, similarity``.
 
     ``members`` holds distinct ``(id, member)`` rows; partners share at least
-    ``common`` members, and ties go to the smaller id.
-
-    Members of at most ``broad`` sets give all their pairs. That yields a lower
-    bound on each set's last place. Members of more sets are used only where
-    they can still matter: for pairs that could pass the bound, and for sets
-    that could reach it through broad members alone. Of the latter, as many of
-    the broadest members as must be shared anyway can be left out of the search
-    (prefix filter), and so can partners of unfit size (size filter). The result
-    is the same for every ``broad``.
+    ``common`` members, and ties go to the smaller id. The sets of a member in
+    more than ``broad`` of them are spread over several tiles.
     """
-    spread = members.groupBy("member").agg(F.count(F.lit(1)).alias("spread"))
-    marked = materialize(members.join(spread, "member"))
-    sizes = marked.groupBy("id").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("spread") > broad).alias("wide"))
-    other = sizes.select(F.col("id").alias("similar_id"), F.col("size").alias("other_size"), F.col("wide").alias("other_wide"))
-
-    narrow = marked.where(F.col("spread") <= broad).select("id", "member")
-    pairs = narrow.join(narrow.withColumnRenamed("id", "similar_id"), "member").where("id != similar_id")
-    pairs = materialize(pairs.groupBy("id", "similar_id").agg(F.count(F.lit(1)).alias("shared")))
-    sized = pairs.join(sizes, "id").join(other, "similar_id")
-    best = _ranked(sized.where(F.col("shared") >= common), top).where(F.col("rank") == top)
-    bounds = materialize(sizes.join(best.select("id", F.col("similarity").alias("bound")), "id", "left").fillna(0.0, ["bound"]))
-
-    most = F.col("shared") + F.least("wide", "other_wide")
-    possible = (sized.where("wide > 0 AND other_wide > 0").join(bounds.select("id", "bound"), "id")
-                .where((most >= common) & (most / (F.col("size") + F.col("other_size") - most) >= F.col("bound")))
-                .select("id", "similar_id"))
-    wide = marked.where(F.col("spread") > broad)
-    needed = F.greatest(F.lit(common), F.ceil(F.col("bound") * F.col("size") - 1e-9))
-    prefix = (wide.join(bounds.where((F.col("wide") >= common) & (F.col("wide") / F.col("size") >= F.col("bound"))), "id")
-              .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("spread", "member")))
-              .where(F.col("place") <= F.col("wide") - needed + 1))
-    partners = wide.select("member", F.col("id").alias("similar_id")).join(other, "similar_id").where(F.col("other_wide") >= common)
-    reached = (prefix.join(partners, "member").where("id != similar_id")
-               .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= F.col("bound"))
-               .select("id", "similar_id"))
-    candidates = possible.union(reached).distinct()
-    more = (candidates.join(wide.select("id", "member"), "id")
-            .join(wide.select(F.col("id").alias("similar_id"), "member"), ["similar_id", "member"])
-            .groupBy("id", "similar_id").agg(F.count(F.lit(1)).alias("shared")))
-    whole = pairs.unionByName(more).groupBy("id", "similar_id").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= common)
-    return _ranked(whole.join(sizes, "id").join(other, "similar_id"), top).select("id", "rank", "similar_id", "shared", "similarity")
-
-
-def _ranked(pairs: DataFrame, top: int) -> DataFrame:
-    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    order = Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id")
-    return (pairs.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= top))
+    def partners(met: Met) -> dict[str, np.ndarray]:
+        near = np.flatnonzero(met.shared >= common)
+        bounds, shared = np.searchsorted(near, met.bounds), met.shared[near]
+        similarity = shared / (np.repeat(met.source_links, np.diff(bounds)) + met.target_links[near] - shared)
+        at, owner = best(similarity, bounds, top)
+        return {"a": met.sources[owner], "b": met.targets[near[at]], "shared": shared[at], "similarity": similarity[at]}
+
+    held = members.select(F.col("id").alias("a"), F.col("member").alias("b"))
+    found, names = through_middles(held, held.select(F.col("b").alias("a"), F.col("a").alias("b")), partners,
+                                   "a int, b int, shared long, similarity double", most_of_one=broad)
+    order = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (ranked.join(names.select(F.col("number").alias("a"), "id"), "a")
+            .join(names.select(F.col("number").alias("b"), F.col("id").alias("similar_id")), "b")
+            .select("id", "rank", "similar_id", "shared", "similarity"))
