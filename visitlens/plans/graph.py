@@ -16,7 +16,7 @@ from visitlens.operators import graph as g
 from visitlens.operators import iterative
 from visitlens.operators.communities import communities
 from visitlens.operators.similarity import most_similar
-from visitlens.session import partitions_for, run_folder
+from visitlens.session import run_folder
 from visitlens.sources.tables import read_table, write_table, write_text_lines
 
 
@@ -380,10 +380,13 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.triangles(_graph(spark, data_dir, reused=True))
 
 
+RANKED_LINKS = 100_000  # links in one partition: a task sorts them for several joins at once
+
+
 def follow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85, dangling rank spread evenly) of every id in the graph."""
     edges = _graph(spark, data_dir, reused=True)
-    return iterative.pagerank(spark, edges, partitions=partitions_for(edges))
+    return iterative.pagerank(spark, edges, partitions=max(1, -(-edges.count() // RANKED_LINKS)))
 
 
 def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
