@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from visitlens.plans import graph
+from visitlens import session
+from visitlens.plans import graph, streams
 
 
 class _Started(Exception):
@@ -22,3 +23,14 @@ def test_ranks_of_many_links_use_many_partitions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(graph.iterative, "pagerank", pagerank)
     with pytest.raises(_Started):
         graph.follow_pagerank(spark, str(tmp_path))
+
+
+def test_joined_topics_use_many_state_partitions(spark, small_dir, monkeypatch):
+    def start(*args, conf, **options):
+        assert int(conf["spark.sql.shuffle.partitions"]) == 13
+        raise _Started
+
+    monkeypatch.setattr(session, "input_bytes", lambda df: 100 << 20)
+    monkeypatch.setattr(streams.sc, "start_topic_switches", start)
+    with pytest.raises(_Started):
+        streams.stream_topic_switches(spark, small_dir)
