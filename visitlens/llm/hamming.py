@@ -3,6 +3,7 @@
 The bits are cut into blocks. Fingerprints within the radius agree on at
 least ``blocks - radius`` whole blocks, so each is listed once for every such
 choice of blocks, and only those listed under the same value are compared.
+Most have no partner: a first pass over bare fingerprints leaves them out.
 A crowded value is cut into chunks, and every two chunks meet in a cell of
 their own: no task compares more than two chunks at once, and no pair is lost.
 """
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.tables import stored
+
 CHUNK = 1024  # fingerprints of one value that are compared at once with as many others
 
 
@@ -43,6 +46,48 @@ def merged(lists: pa.ListArray, size: int = CHUNK) -> Iterator[tuple[pa.Array, n
             first = end
 
 
+def _accompanied(prints: np.ndarray, mask: np.uint64, radius: int) -> np.ndarray:
+    """Those of ``prints`` that have another within ``radius`` bits and the same bits under ``mask``.
+
+    Where more than ``CHUNK`` share these bits, all of them are returned.
+    """
+    values = prints & mask
+    order = np.argsort(values)
+    prints, values = prints[order], values[order]
+    found, at = np.zeros(len(prints), bool), np.arange(len(prints))
+    for step in range(1, CHUNK + 1):
+        at = at[:np.searchsorted(at, len(prints) - step)]
+        at = at[values[at] == values[at + step]]
+        if not len(at):
+            break
+        near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= radius]
+        found[near] = found[near + step] = True
+    return prints[found | np.isin(values, values[at])] if len(at) else prints[found]
+
+
+def accompanied(items: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """``print``, with repeats: the fingerprints of ``items`` that another item's is within ``radius`` bits of.
+
+    Some of crowded values may be among them that have no such partner.
+    """
+    masks = _masks(radius, blocks)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = [[] for _ in masks]
+        for batch in batches:
+            choice, prints = (column.to_numpy() for column in batch.columns)
+            for k, own in enumerate(held):
+                own.append(prints[choice == k])
+        for mask, own in zip(np.array(masks, np.int64).view(np.uint64), held):
+            if own:
+                found = np.unique(_accompanied(np.concatenate(own).view(np.uint64), mask, radius))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["print"])
+
+    listed = items.select(F.explode(F.lit(list(range(len(masks)))).cast("array<tinyint>")).alias("choice"), "print")
+    value = F.col("print").bitwiseAND(F.get(F.array(*map(F.lit, masks)), F.col("choice")))
+    return listed.repartition("choice", value).mapInArrow(search, "print long")
+
+
 def cells(items: DataFrame, radius: int, blocks: int, chunk: int = CHUNK) -> DataFrame:
     """``items`` (with a column ``print``) dealt out to cells: their columns, ``choice`` (of blocks) and ``cell``.
 
@@ -51,6 +96,7 @@ def cells(items: DataFrame, radius: int, blocks: int, chunk: int = CHUNK) -> Dat
     hold each fingerprint, or each text, once.
     """
     names = items.columns
+    items = stored(items.join(accompanied(items, radius, blocks), "print", "left_semi").select(names), "close-fingerprints")
     value = F.array(*[F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(m)))
                       for k, m in enumerate(_masks(radius, blocks))])
     listed = items.select("*", F.posexplode(value).alias("choice", "value"))

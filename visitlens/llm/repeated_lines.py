@@ -12,7 +12,7 @@ import re
 import sys
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.hamming import cells, close_pairs, first_choice, merged
-from visitlens.llm.tables import given, numbered, stored
+from visitlens.llm.tables import briefly_stored, given, in_buckets, stored, with_numbers
 from visitlens.operators.components import component_labels
 from visitlens.sources.tables import read_table
 
@@ -45,15 +45,26 @@ def _in_words() -> np.ndarray:
     return table
 
 
+@cache
+def _in_lower_case() -> np.ndarray:
+    """Each code point in lower case, where neither its neighbours matter nor it becomes two: all but ``İ`` and ``Σ``."""
+    return _codes("".join(map(chr, range(sys.maxunicode + 1))).replace("İ", "i").replace("Σ", "σ").lower())
+
+
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** bits`` powers of ``BASE`` and of its inverse."""
+    return tuple(np.cumprod(np.full(1 << bits, x, np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
+
+
 def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each word: its part of one running sum over all characters, moved back to position 0 and mixed."""
-    powers = np.cumprod(np.full(len(codes), BASE, np.uint64))
-    inverse = np.cumprod(np.full(len(codes), pow(BASE, -1, 1 << 64), np.uint64))
-    sums = np.cumsum(codes * powers)
+    powers, inverse = _powers(len(codes).bit_length())
+    sums = np.cumsum(codes * powers[:len(codes)])
     values = (sums[ends] - codes[ends] * powers[ends] - sums[starts] + codes[starts] * powers[starts]) * inverse[starts]
     for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
         values = (values ^ values >> np.uint64(33)) * np.uint64(factor)
@@ -62,7 +73,10 @@ def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def line_prints(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of each line that has words: its number, hash of the normal form, SimHash of its words, and number of words."""
-    codes = _codes(text.lower() + "\n")
+    if "İ" in text or "Σ" in text:
+        codes = _codes(text.lower() + "\n")
+    else:
+        codes = _in_lower_case()[_codes(text + "\n")]
     inside = _in_words()[codes]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
@@ -104,8 +118,18 @@ def portions(texts: list[str | None], size: int = PORTION) -> Iterator[list[tupl
         yield held
 
 
-def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
-    """Levenshtein distance of two texts or lists of words, a whole column of the table at a time in the bits of one number."""
+def _lowest(plus: int, minus: int, size: int) -> int:
+    """The smallest sum of the first bits of ``plus`` less those of ``minus``, over all numbers of bits."""
+    up, down = (np.unpackbits(np.frombuffer(x.to_bytes(size // 8 + 1, "little"), np.uint8), bitorder="little").view(np.int8)
+                for x in (plus, minus))
+    return min(0, int(np.cumsum(up - down, dtype=np.int64).min()))
+
+
+def edit_distance(a: Sequence[str], b: Sequence[str], most: float = float("inf")) -> float:
+    """Levenshtein distance of two texts or lists of words, a whole column of the table at a time in the bits of one number.
+
+    Infinite as soon as a column shows that it is more than ``most``.
+    """
     if not a or not b:
         return len(a) + len(b)
     at: dict[str, int] = {}
@@ -113,7 +137,9 @@ def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
         at[c] = at.get(c, 0) | 1 << k
     full, last, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
     plus, minus = full, 0
-    for c in b:
+    for n, c in enumerate(b):
+        if n > most and n % 64 == 0 and n + _lowest(plus, minus, len(a)) > most:
+            return float("inf")
         equal = at.get(c, 0)
         level = (((equal & plus) + plus) ^ plus) | equal | minus
         up, down = minus | ~(level | plus) & full, plus & level
@@ -132,6 +158,19 @@ def _shared_start(a: str, b: str) -> int:
     return low
 
 
+def _apart_at_most(one: list[str], other: list[str]) -> int:
+    """An upper bound of the edit distance of two texts, given as words: only in one place are words added or removed."""
+    if len(one) > len(other):
+        one, other = other, one
+    edits = lambda pairs: list(accumulate((0 if x == y else max(len(x), len(y)) for x, y in pairs), initial=0))
+    head = edits(zip(one, other))
+    more = len(other) - len(one)
+    if not more:
+        return head[-1]
+    tail, ends = edits(zip(reversed(one), reversed(other)))[::-1], list(accumulate((len(x) + 1 for x in other), initial=0))
+    return min(h + t + end - start for h, t, start, end in zip(head, tail, ends, ends[more:]))
+
+
 def _similar(a: str, b: str, least: float) -> bool:
     most = (1 - least) * max(len(a), len(b)) + 1e-9
     if abs(len(a) - len(b)) > most:
@@ -143,8 +182,7 @@ def _similar(a: str, b: str, least: float) -> bool:
     if max(len(a), len(b)) <= most:
         return True
     one, other = a.split(" "), b.split(" ")
-    longest = max(map(len, one + other)) + 1  # edits that change, add or remove a word, at most
-    return edit_distance(one, other) * longest <= most or edit_distance(a, b) <= most
+    return _apart_at_most(one, other) <= most or edit_distance(a, b, most) <= most
 
 
 def close_lines(lines: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -210,7 +248,7 @@ def repeated_lines(rows: DataFrame, text: str, key: str, radius: int = 3, blocks
                    least_words: int = 5) -> DataFrame:
     """``row, repeats``: the numbers of the lines in each row that occur elsewhere and don't stay there.
 
-    ``rows`` comes from :func:`~visitlens.llm.tables.numbered`. Of each group
+    ``rows`` has the columns of :func:`~visitlens.llm.tables.numbered`. Of each group
     the occurrence in the row with the smallest ``key`` stays, the topmost in
     a row. Lines of fewer than ``least_words`` words need an equal normal form.
     """
@@ -229,25 +267,26 @@ def repeated_lines(rows: DataFrame, text: str, key: str, radius: int = 3, blocks
 
     source = rows.select("row", F.col(f"doc.{key}").alias("place"), F.col(f"doc.{text}").alias("text"))
     kind = source.schema["place"].dataType.simpleString()
-    lines = stored(source.mapInArrow(split, f"row long, place {kind}, line int, key long, print long, words int"), "lines")
+    lines = source.mapInArrow(split, f"row long, place {kind}, line int, key long, print long, words int")
     place = F.struct(F.col("place").isNull().alias("last"), "place", "row", "line")
-    distinct = stored(lines.groupBy("key", "print").agg(F.min(place).alias("first"), F.max("words").alias("words"),
-                                                        F.count(F.lit(1)).alias("times")), "distinct-lines")
-    long_lines = distinct.where(F.col("words") >= least_words)
-    close = stored(close_lines(long_lines, radius, blocks), "close-lines")
-    wanted = stored(long_lines.join(close, "key", "left_semi").select("key", "first.row", "first.line"), "wanted-lines")
-    form = F.udf(normal_form, "string", useArrow=True)
-    texts = source.select("row", "text").join(wanted, "row").select(
-        "key", form(F.get(F.split("text", "\n", -1), F.col("line"))).alias("text"))
-    links = stored(similar_links(close, texts, radius, blocks, similarity), "similar-lines")
-    groups = component_labels(links).withColumnRenamed("id", "key")
-    grouped = stored(distinct.join(groups, "key"), "grouped-lines")
-    stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
-    moved = grouped.join(stays, "component").select("key", "print", "stays")
-    known = distinct.join(moved, ["key", "print"], "left").select(
-        "key", "print", F.coalesce("stays", "first").alias("stays")).where("stays != first OR times > 1")
-    repeats = lines.join(known, ["key", "print"]).where("row != stays.row OR line != stays.line")
-    return repeats.groupBy("row").agg(F.collect_list("line").alias("repeats"))
+    with briefly_stored(lines, "lines") as lines, briefly_stored(
+            lines.groupBy("key", "print").agg(F.min(place).alias("first"), F.max("words").alias("words"),
+                                              F.count(F.lit(1)).alias("times")), "distinct-lines") as distinct:
+        long_lines = distinct.where(F.col("words") >= least_words)
+        close = stored(close_lines(long_lines, radius, blocks), "close-lines")
+        wanted = stored(long_lines.join(close, "key", "left_semi").select("key", "first.row", "first.line"), "wanted-lines")
+        form = F.udf(normal_form, "string", useArrow=True)
+        texts = source.select("row", "text").join(wanted.hint("shuffle_hash"), "row").select(
+            "key", form(F.get(F.split("text", "\n", -1), F.col("line"))).alias("text"))
+        links = stored(similar_links(close, texts, radius, blocks, similarity), "similar-lines")
+        groups = component_labels(links).withColumnRenamed("id", "key")
+        grouped = stored(distinct.join(groups, "key"), "grouped-lines")
+        stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
+        moved = grouped.join(stays, "component").select("key", "print", "stays")
+        known = distinct.join(moved, ["key", "print"], "left").select(
+            "key", "print", F.coalesce("stays", "first").alias("stays")).where("stays != first OR times > 1")
+        repeats = lines.join(known, ["key", "print"]).where("row != stays.row OR line != stays.line")
+        return stored(repeats.groupBy("row").agg(F.collect_list("line").alias("repeats")), "repeated-lines")
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
@@ -257,12 +296,12 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     whose lines stay elsewhere becomes empty; its row remains. ``options`` are
     those of :func:`repeated_lines`.
     """
-    rows = numbered(docs, "lines-of-documents")
-    repeats = stored(repeated_lines(rows, text, key, **options), "repeated-lines")
+    rows = in_buckets(with_numbers(docs), "lines-of-documents")
+    repeats = repeated_lines(rows, text, key, **options)
     lines = F.split(F.col(f"doc.{text}"), "\n", -1)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
     rest = F.array_join(given(lines, lambda own: F.transform(staying, lambda k: F.get(own, k))), "\n")
-    return rows.join(repeats, "row", "left").select(
+    return rows.join(repeats.hint("shuffle_hash"), "row", "left").select(
         F.col("doc").withField(text, F.when(F.col("repeats").isNull(), F.col(f"doc.{text}")).otherwise(rest)).alias("doc"),
         F.coalesce(F.size("repeats"), F.lit(0)).alias("removed"))
 
