@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from visitlens.llm.benchmark_overlap import contaminated_documents, overlaps, split_into_words, without_contaminated
+from visitlens.session import shared_root
 
 
 def _words(text):
@@ -75,3 +78,13 @@ def test_planted_passages_in_the_tables(spark, small_dir):
     found = contaminated_documents(spark, small_dir)
     assert found.where("contaminated != (n_items > 0)").count() == 0
     assert 0 < found.where("contaminated").count() < found.count() / 2
+
+
+def test_words_of_documents_are_not_kept(spark):
+    documents = spark.createDataFrame([(k, "some words %d" % k) for k in range(9)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([("p", "words 3")], "item_id string, text string")
+    folder = Path(urlparse(shared_root(spark)).path, "visitlens", "document-words")
+    before = set(folder.glob("*"))
+    clean = without_contaminated(documents, benchmark)
+    assert set(folder.glob("*")) == before
+    assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 4, 5, 6, 7, 8]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import briefly_stored, given, plain_lower, stored
+from visitlens.llm.tables import briefly_in_buckets, briefly_stored, given, in_buckets, plain_lower, stored, with_numbers
 from visitlens.sources.tables import read_table
 
 PHRASE = 10  # words
@@ -97,7 +97,7 @@ def overlaps(documents: DataFrame, items: DataFrame, text: str = "text", key: st
     exact = met.where("apart = 0 AND start >= 0").join(phrases, "phrase").groupBy("row").agg(
         F.collect_list(F.struct("phrase", "start", "words")).alias("maybe"))
     same = lambda own: lambda m: F.slice(own, m["start"] + 1, F.size(m["words"])) == m["words"]
-    proven = documents.join(exact, "row").select(
+    proven = documents.join(exact.hint("shuffle_hash"), "row").select(
         "row", given(F.col("words"), lambda own: F.filter("maybe", same(own))).alias("hits")).where(F.size("hits") > 0)
     proven = stored(proven.select("row", F.transform("hits", lambda h: F.struct(
         h["phrase"].alias("phrase"), h["start"].alias("start"), F.size(h["words"]).alias("size"))).alias("hits")), "phrase-hits")
@@ -113,15 +113,18 @@ def overlaps(documents: DataFrame, items: DataFrame, text: str = "text", key: st
 
 def split_into_words(docs: DataFrame, text: str = "text", *carried: str) -> DataFrame:
     """``row, doc, words`` of each row of ``docs``, stored; ``doc`` has the ``carried`` columns, or all."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(carried or ["*"])).alias("doc"),
-                              words_of(F.col(text)).alias("words")), "document-words")
+    needed = docs.select(*dict.fromkeys([*carried, text])) if carried else docs
+    doc = F.struct(*(F.col(f"doc.{c}") for c in carried)).alias("doc") if carried else "doc"
+    return in_buckets(with_numbers(needed), "document-words", "row", doc, words_of(F.col(f"doc.{text}")).alias("words"))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no phrase of any item, as they are."""
-    documents = split_into_words(docs, text)
-    hit = stored(overlaps(documents, items).where("n_hit > 0").select("row"), "contaminated")
-    return documents.join(hit, "row", "left_anti").select("doc.*")
+    words = words_of(F.col(f"doc.{text}")).alias("words")
+    with briefly_in_buckets(with_numbers(docs), "document-words", "row", "doc", words) as documents:
+        hit = stored(overlaps(documents, items).where("n_hit > 0").select("row"), "contaminated")
+        clean = documents.join(hit.hint("shuffle_hash"), "row", "left_anti").select("doc.*")
+        return stored(clean, "clean-documents")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
